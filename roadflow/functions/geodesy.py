@@ -1,19 +1,24 @@
-"""National grid (EPSG:27700) to and from WGS84 (EPSG:4326) as Spark expressions.
+"""National grid (EPSG:27700) to and from WGS84 (EPSG:4326).
 
 The published Ordnance Survey method: transverse Mercator on the Airy 1830
-ellipsoid, and a seven-parameter Helmert shift between the two datums, with
-height taken as zero.  Fixed-point iterations run inside ``aggregate`` so that
-every vertex is converted in the JVM without a Python worker.
+ellipsoid and a seven-parameter Helmert shift between the datums, height
+taken as zero.  The maths runs in NumPy over whole Arrow batches: a task
+converts every vertex of its batch in one vectorised call, which is far
+cheaper per vertex than interpreted higher-order Spark expressions.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
-from roadflow.functions.geometry import let
+from roadflow.session import active_session, ship_package
 
 # Airy 1830 ellipsoid (metres).
 AIRY_A = 6377563.396
@@ -39,188 +44,203 @@ _N = (AIRY_A - AIRY_B) / (AIRY_A + AIRY_B)
 _WGS_B = WGS84_A * (1.0 - 1.0 / WGS84_INV_F)
 _WGS_E2 = (WGS84_A**2 - _WGS_B**2) / WGS84_A**2
 _S = HELMERT_S_PPM * 1e-6
-_RX, _RY, _RZ = (math.radians(r / 3600.0) for r in HELMERT_R_ARCSEC)
-_ITERATIONS = 12
+_W = np.array([math.radians(r / 3600.0) for r in HELMERT_R_ARCSEC])
+_T = np.array(HELMERT_T)
+_ITERATIONS = 8
 
 
-def _repeat(n: int) -> Column:
-    return F.array_repeat(F.lit(0), n)
+def _helmert_matrix() -> np.ndarray:
+    wx, wy, wz = _W
+    c = 1 + _S
+    return np.array([[c, -wz, wy], [wz, c, -wx], [-wy, wx, c]])
+
+
+_M = _helmert_matrix()
+_M_INV = np.linalg.inv(_M)
 
 
-def _meridional_arc(phi: Column) -> Column:
+def _meridional_arc(phi: np.ndarray) -> np.ndarray:
     n = _N
     d = phi - PHI0
     s = phi + PHI0
     return (AIRY_B * F0) * (
         (1 + n + 1.25 * n**2 + 1.25 * n**3) * d
-        - (3 * n + 3 * n**2 + 21.0 / 8 * n**3) * F.sin(d) * F.cos(s)
-        + (15.0 / 8 * n**2 + 15.0 / 8 * n**3) * F.sin(2 * d) * F.cos(2 * s)
-        - (35.0 / 24 * n**3) * F.sin(3 * d) * F.cos(3 * s)
+        - (3 * n + 3 * n**2 + 21.0 / 8 * n**3) * np.sin(d) * np.cos(s)
+        + (15.0 / 8 * n**2 + 15.0 / 8 * n**3) * np.sin(2 * d) * np.cos(2 * s)
+        - (35.0 / 24 * n**3) * np.sin(3 * d) * np.cos(3 * s)
     )
 
 
-def _grid_to_airy(e: Column, n: Column) -> Column:
-    """Inverse transverse Mercator: struct(phi, lam) in radians on Airy 1830."""
+def _radii(phi: np.ndarray):
     a_f0 = AIRY_A * F0
-    phi_prime = F.aggregate(
-        _repeat(_ITERATIONS),
-        (n - N0) / a_f0 + PHI0,
-        lambda phi, _: phi + (n - N0 - _meridional_arc(phi)) / a_f0,
-    )
-
-    def body(p: Column) -> Column:
-        def inner(v: Column) -> Column:
-            nu, rho, eta2, t = v["nu"], v["rho"], v["eta2"], v["t"]
-            sec = 1.0 / F.cos(p)
-            t2 = t * t
-            t4 = t2 * t2
-            vii = t / (2 * rho * nu)
-            viii = t / (24 * rho * F.pow(nu, 3)) * (5 + 3 * t2 + eta2 - 9 * t2 * eta2)
-            ix = t / (720 * rho * F.pow(nu, 5)) * (61 + 90 * t2 + 45 * t4)
-            x = sec / nu
-            xi = sec / (6 * F.pow(nu, 3)) * (nu / rho + 2 * t2)
-            xii = sec / (120 * F.pow(nu, 5)) * (5 + 28 * t2 + 24 * t4)
-            xiia = sec / (5040 * F.pow(nu, 7)) * (61 + 662 * t2 + 1320 * t4 + 720 * t4 * t2)
-            de = e - E0
-            phi = p - vii * F.pow(de, 2) + viii * F.pow(de, 4) - ix * F.pow(de, 6)
-            lam = LAM0 + x * de - xi * F.pow(de, 3) + xii * F.pow(de, 5) - xiia * F.pow(de, 7)
-            return F.struct(phi.alias("phi"), lam.alias("lam"))
-
-        sin2 = F.pow(F.sin(p), 2)
-        nu = a_f0 / F.sqrt(1 - _AIRY_E2 * sin2)
-        rho = a_f0 * (1 - _AIRY_E2) / F.pow(1 - _AIRY_E2 * sin2, 1.5)
-        return let(
-            F.struct(nu.alias("nu"), rho.alias("rho"), (nu / rho - 1).alias("eta2"), F.tan(p).alias("t")),
-            inner,
-        )
+    sin2 = np.sin(phi) ** 2
+    nu = a_f0 / np.sqrt(1 - _AIRY_E2 * sin2)
+    rho = a_f0 * (1 - _AIRY_E2) / (1 - _AIRY_E2 * sin2) ** 1.5
+    return nu, rho, nu / rho - 1
 
-    return let(phi_prime, body)
 
-
-def _airy_to_grid(phi: Column, lam: Column) -> Column:
-    """Forward transverse Mercator: struct(x=easting, y=northing)."""
+def grid_to_airy(e: np.ndarray, n: np.ndarray):
+    """Inverse transverse Mercator: latitude and longitude (radians) on Airy 1830."""
     a_f0 = AIRY_A * F0
+    phi = (n - N0) / a_f0 + PHI0
+    for _ in range(_ITERATIONS):
+        phi = phi + (n - N0 - _meridional_arc(phi)) / a_f0
+    nu, rho, eta2 = _radii(phi)
+    t = np.tan(phi)
+    t2, t4 = t * t, t**4
+    sec = 1.0 / np.cos(phi)
+    vii = t / (2 * rho * nu)
+    viii = t / (24 * rho * nu**3) * (5 + 3 * t2 + eta2 - 9 * t2 * eta2)
+    ix = t / (720 * rho * nu**5) * (61 + 90 * t2 + 45 * t4)
+    x = sec / nu
+    xi = sec / (6 * nu**3) * (nu / rho + 2 * t2)
+    xii = sec / (120 * nu**5) * (5 + 28 * t2 + 24 * t4)
+    xiia = sec / (5040 * nu**7) * (61 + 662 * t2 + 1320 * t4 + 720 * t4 * t2)
+    de = e - E0
+    lat = phi - vii * de**2 + viii * de**4 - ix * de**6
+    lon = LAM0 + x * de - xi * de**3 + xii * de**5 - xiia * de**7
+    return lat, lon
+
+
+def airy_to_grid(phi: np.ndarray, lam: np.ndarray):
+    """Forward transverse Mercator: easting and northing (metres)."""
+    nu, rho, eta2 = _radii(phi)
+    s, c, t = np.sin(phi), np.cos(phi), np.tan(phi)
+    t2, t4 = t * t, t**4
+    i = _meridional_arc(phi) + N0
+    ii = nu / 2 * s * c
+    iii = nu / 24 * s * c**3 * (5 - t2 + 9 * eta2)
+    iiia = nu / 720 * s * c**5 * (61 - 58 * t2 + t4)
+    iv = nu * c
+    v = nu / 6 * c**3 * (nu / rho - t2)
+    vi = nu / 120 * c**5 * (5 - 18 * t2 + t4 + 14 * eta2 - 58 * t2 * eta2)
+    dl = lam - LAM0
+    north = i + ii * dl**2 + iii * dl**4 + iiia * dl**6
+    east = E0 + iv * dl + v * dl**3 + vi * dl**5
+    return east, north
+
+
+def _to_ecef(phi, lam, a, e2) -> np.ndarray:
+    nu = a / np.sqrt(1 - e2 * np.sin(phi) ** 2)
+    return np.stack([nu * np.cos(phi) * np.cos(lam), nu * np.cos(phi) * np.sin(lam), (1 - e2) * nu * np.sin(phi)])
+
+
+def _from_ecef(p: np.ndarray, a, e2):
+    x, y, z = p
+    rxy = np.hypot(x, y)
+    phi = np.arctan2(z, rxy * (1 - e2))
+    for _ in range(_ITERATIONS):
+        nu = a / np.sqrt(1 - e2 * np.sin(phi) ** 2)
+        phi = np.arctan2(z + e2 * nu * np.sin(phi), rxy)
+    return phi, np.arctan2(y, x)
+
+
+def grid_to_wgs84_arrays(e, n):
+    """Longitude and latitude in degrees for arrays of national-grid metres."""
+    e = np.asarray(e, dtype=float)
+    n = np.asarray(n, dtype=float)
+    phi, lam = grid_to_airy(e, n)
+    p = _M @ _to_ecef(phi, lam, AIRY_A, _AIRY_E2) + _T[:, None]
+    lat, lon = _from_ecef(p, WGS84_A, _WGS_E2)
+    return np.degrees(lon), np.degrees(lat)
+
+
+def wgs84_to_grid_arrays(lon, lat):
+    """Easting and northing in metres for arrays of WGS84 degrees; inverse of the above."""
+    lon = np.radians(np.asarray(lon, dtype=float))
+    lat = np.radians(np.asarray(lat, dtype=float))
+    p = _M_INV @ (_to_ecef(lat, lon, WGS84_A, _WGS_E2) - _T[:, None])
+    phi, lam = _from_ecef(p, AIRY_A, _AIRY_E2)
+    return airy_to_grid(phi, lam)
+
+
+_XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+_XY_ARRAYS = T.StructType(
+    [T.StructField("x", T.ArrayType(T.DoubleType())), T.StructField("y", T.ArrayType(T.DoubleType()))]
+)
+
+
+def _convert(to_srid: int):
+    if to_srid == 4326:
+        return grid_to_wgs84_arrays
+    if to_srid == 27700:
+        return wgs84_to_grid_arrays
+    raise ValueError(f"unsupported coordinate system {to_srid}; only 4326 and 27700")
+
+
+@pandas_udf(_XY)
+def _points_to_wgs84(x: pd.Series, y: pd.Series) -> pd.DataFrame:
+    lon, lat = grid_to_wgs84_arrays(x.to_numpy(dtype=float), y.to_numpy(dtype=float))
+    return pd.DataFrame({"x": lon, "y": lat})
+
+
+@pandas_udf(_XY)
+def _points_to_grid(x: pd.Series, y: pd.Series) -> pd.DataFrame:
+    e, n = wgs84_to_grid_arrays(x.to_numpy(dtype=float), y.to_numpy(dtype=float))
+    return pd.DataFrame({"x": e, "y": n})
+
+
+def _arrays_udf(to_srid: int):
+    conv = _convert(to_srid)
+
+    def run(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+        sizes = np.array([0 if v is None else len(v) for v in xs], dtype=np.int64)
+        flat_x = np.concatenate([np.asarray(v, dtype=float) for v in xs if v is not None] or [np.zeros(0)])
+        flat_y = np.concatenate([np.asarray(v, dtype=float) for v in ys if v is not None] or [np.zeros(0)])
+        cx, cy = conv(flat_x, flat_y)
+        bounds = np.cumsum(sizes)[:-1]
+        out_x = np.split(cx, bounds)
+        out_y = np.split(cy, bounds)
+        nulls = [v is None for v in xs]
+        return pd.DataFrame(
+            {
+                "x": [None if z else a for a, z in zip(out_x, nulls)],
+                "y": [None if z else b for b, z in zip(out_y, nulls)],
+            }
+        )
 
-    def body(v: Column) -> Column:
-        nu, rho, eta2, s, c, t = v["nu"], v["rho"], v["eta2"], v["s"], v["c"], v["t"]
-        t2 = t * t
-        t4 = t2 * t2
-        i = _meridional_arc(phi) + N0
-        ii = nu / 2 * s * c
-        iii = nu / 24 * s * F.pow(c, 3) * (5 - t2 + 9 * eta2)
-        iiia = nu / 720 * s * F.pow(c, 5) * (61 - 58 * t2 + t4)
-        iv = nu * c
-        v5 = nu / 6 * F.pow(c, 3) * (nu / rho - t2)
-        vi = nu / 120 * F.pow(c, 5) * (5 - 18 * t2 + t4 + 14 * eta2 - 58 * t2 * eta2)
-        dl = lam - LAM0
-        north = i + ii * F.pow(dl, 2) + iii * F.pow(dl, 4) + iiia * F.pow(dl, 6)
-        east = E0 + iv * dl + v5 * F.pow(dl, 3) + vi * F.pow(dl, 5)
-        return F.struct(east.alias("x"), north.alias("y"))
-
-    sin2 = F.pow(F.sin(phi), 2)
-    nu = a_f0 / F.sqrt(1 - _AIRY_E2 * sin2)
-    rho = a_f0 * (1 - _AIRY_E2) / F.pow(1 - _AIRY_E2 * sin2, 1.5)
-    return let(
-        F.struct(
-            nu.alias("nu"),
-            rho.alias("rho"),
-            (nu / rho - 1).alias("eta2"),
-            F.sin(phi).alias("s"),
-            F.cos(phi).alias("c"),
-            F.tan(phi).alias("t"),
-        ),
-        body,
-    )
-
+    return pandas_udf(run, _XY_ARRAYS)
 
-def _to_ecef(phi: Column, lam: Column, a: float, e2: float) -> Column:
-    nu = a / F.sqrt(1 - e2 * F.pow(F.sin(phi), 2))
-    return F.struct(
-        (nu * F.cos(phi) * F.cos(lam)).alias("x"),
-        (nu * F.cos(phi) * F.sin(lam)).alias("y"),
-        ((1 - e2) * nu * F.sin(phi)).alias("z"),
-    )
 
+_ARRAY_UDFS: dict[int, object] = {}
 
-def _from_ecef(p: Column, a: float, e2: float) -> Column:
-    """Geodetic struct(phi, lam) in radians from ECEF, height discarded."""
-    x, y, z = p["x"], p["y"], p["z"]
-    rxy = F.sqrt(x * x + y * y)
-    phi = F.aggregate(
-        _repeat(_ITERATIONS),
-        F.atan2(z, rxy * (1 - e2)),
-        lambda ph, _: F.atan2(z + e2 * (a / F.sqrt(1 - e2 * F.pow(F.sin(ph), 2))) * F.sin(ph), rxy),
-    )
-    return F.struct(phi.alias("phi"), F.atan2(y, x).alias("lam"))
-
-
-def _helmert(p: Column) -> Column:
-    """Grid datum ECEF to WGS84 ECEF."""
-    x, y, z = p["x"], p["y"], p["z"]
-    tx, ty, tz = HELMERT_T
-    k = 1 + _S
-    return F.struct(
-        (tx + k * x - _RZ * y + _RY * z).alias("x"),
-        (ty + _RZ * x + k * y - _RX * z).alias("y"),
-        (tz - _RY * x + _RX * y + k * z).alias("z"),
-    )
 
+def convert_points(x: Column, y: Column, to_srid: int) -> Column:
+    """struct(x, y) of one point converted to ``to_srid`` (4326 or 27700)."""
+    ship_package(active_session())
+    _convert(to_srid)
+    return (_points_to_wgs84 if to_srid == 4326 else _points_to_grid)(x.cast("double"), y.cast("double"))
 
-def _helmert_inverse(p: Column) -> Column:
-    """Exact inverse of :func:`_helmert`: (cI + K)^-1 = (c^2 I - cK + w w^T) / (c (c^2 + |w|^2))."""
-    tx, ty, tz = HELMERT_T
-    x, y, z = p["x"] - tx, p["y"] - ty, p["z"] - tz
-    c = 1 + _S
-    wx, wy, wz = _RX, _RY, _RZ
-    det = c * (c * c + wx * wx + wy * wy + wz * wz)
-    # K = [[0, -wz, wy], [wz, 0, -wx], [-wy, wx, 0]]
-    m = [
-        [c * c + wx * wx, c * wz + wx * wy, -c * wy + wx * wz],
-        [-c * wz + wy * wx, c * c + wy * wy, c * wx + wy * wz],
-        [c * wy + wz * wx, -c * wx + wz * wy, c * c + wz * wz],
-    ]
-    return F.struct(
-        ((m[0][0] * x + m[0][1] * y + m[0][2] * z) / det).alias("x"),
-        ((m[1][0] * x + m[1][1] * y + m[1][2] * z) / det).alias("y"),
-        ((m[2][0] * x + m[2][1] * y + m[2][2] * z) / det).alias("z"),
-    )
 
+def convert_coordinate_arrays(xs: Column, ys: Column, to_srid: int) -> Column:
+    """struct(x array, y array) with every coordinate pair converted, one vectorised call per batch."""
+    ship_package(active_session())
+    if to_srid not in _ARRAY_UDFS:
+        _ARRAY_UDFS[to_srid] = _arrays_udf(to_srid)
+    return _ARRAY_UDFS[to_srid](xs, ys)
 
-def grid_to_wgs84(easting: Column, northing: Column) -> Column:
-    """struct(x=longitude, y=latitude) in degrees for national-grid metres."""
 
-    def from_airy(g: Column) -> Column:
-        return let(
-            _helmert(_to_ecef(g["phi"], g["lam"], AIRY_A, _AIRY_E2)),
-            lambda p: let(
-                _from_ecef(p, WGS84_A, _WGS_E2),
-                lambda w: F.struct(F.degrees(w["lam"]).alias("x"), F.degrees(w["phi"]).alias("y")),
-            ),
+def reproject_geometry(geom: Column, to_srid: int) -> Column:
+    """Every vertex of a geometry converted between the grid and WGS84; NULL stays NULL.
+
+    Expects a column reference (the geometry is read several times).
+    """
+    parts = geom["parts"]
+    xs = F.flatten(F.transform(parts, lambda p: F.transform(p, lambda v: v["x"])))
+    ys = F.flatten(F.transform(parts, lambda p: F.transform(p, lambda v: v["y"])))
+    converted = convert_coordinate_arrays(xs, ys, to_srid)
+    sizes = F.transform(parts, lambda p: F.size(p))
+    offsets = F.transform(sizes, lambda s, i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda a, b: a + b))
+
+    def rebuild(c: Column) -> Column:
+        verts = F.transform(c["x"], lambda vx, i: F.struct(vx.alias("x"), F.element_at(c["y"], i + 1).alias("y")))
+        return F.transform(
+            F.arrays_zip(offsets.alias("o"), sizes.alias("n")),
+            lambda on: F.slice(verts, on["o"] + 1, on["n"]),
         )
 
-    return let(_grid_to_airy(easting, northing), from_airy)
-
-
-def wgs84_to_grid(lon: Column, lat: Column) -> Column:
-    """struct(x=easting, y=northing) in metres for WGS84 degrees; inverse of :func:`grid_to_wgs84`."""
-    phi = F.radians(lat)
-    lam = F.radians(lon)
-    return let(
-        _helmert_inverse(_to_ecef(phi, lam, WGS84_A, _WGS_E2)),
-        lambda p: let(_from_ecef(p, AIRY_A, _AIRY_E2), lambda g: _airy_to_grid(g["phi"], g["lam"])),
-    )
-
-
-def reproject_geometry(geom: Column, to_srid: int) -> Column:
-    """Convert every vertex of a geometry between the grid and WGS84; NULL stays NULL."""
-    if to_srid == 4326:
-        conv = grid_to_wgs84
-    elif to_srid == 27700:
-        conv = wgs84_to_grid
-    else:
-        raise ValueError(f"unsupported coordinate system {to_srid}; only 4326 and 27700")
-    parts = F.transform(geom["parts"], lambda p: F.transform(p, lambda v: conv(v["x"], v["y"])))
+    rebuilt = F.element_at(F.transform(F.array(converted), rebuild), 1)
     return F.when(
         geom.isNotNull(),
-        F.struct(geom["kind"].alias("kind"), F.lit(to_srid).cast("int").alias("srid"), parts.alias("parts")),
+        F.struct(geom["kind"].alias("kind"), F.lit(to_srid).cast("int").alias("srid"), rebuilt.alias("parts")),
     )

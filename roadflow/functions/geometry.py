@@ -35,13 +35,10 @@ def vertex_count(geom: Column) -> Column:
 
 def planar_length(geom: Column) -> Column:
     """Sum of Euclidean edge lengths over all parts; 0 for a point, NULL for NULL."""
-    return F.when(
-        geom.isNotNull(),
-        F.aggregate(
-            edges(geom["parts"]),
-            F.lit(0.0),
-            lambda acc, e: acc + F.hypot(e["b"]["x"] - e["a"]["x"], e["b"]["y"] - e["a"]["y"]),
-        ),
+    return F.aggregate(
+        edges(geom["parts"]),
+        F.lit(0.0),
+        lambda acc, e: acc + F.hypot(e["b"]["x"] - e["a"]["x"], e["b"]["y"] - e["a"]["y"]),
     )
 
 
@@ -92,6 +89,10 @@ def _arc_moment(e: Column) -> Column:
 
 
 def sphere_centroid(geom: Column) -> Column:
+    return let(geom, _sphere_centroid)
+
+
+def _sphere_centroid(geom: Column) -> Column:
     """Length-weighted centroid of a longitude/latitude geometry on the sphere.
 
     Every edge is a great-circle arc; the centroid points along the sum of arc
@@ -131,7 +132,10 @@ def sphere_centroid(geom: Column) -> Column:
 
 def envelope(geom: Column) -> Column:
     """struct(xmin, ymin, xmax, ymax) of all vertices."""
-    verts = F.flatten(geom["parts"])
+    return let(F.flatten(geom["parts"]), _envelope)
+
+
+def _envelope(verts: Column) -> Column:
     xs = F.transform(verts, lambda v: v["x"])
     ys = F.transform(verts, lambda v: v["y"])
     return F.struct(
@@ -168,12 +172,16 @@ def intersects_box(geom: Column, box) -> Column:
     or touches the border with no vertex inside.  NULL geometry gives false.
     """
     xmin, ymin, xmax, ymax = (float(v) for v in box)
-    vertex_in = F.exists(
-        F.flatten(geom["parts"]),
-        lambda v: v["x"].between(xmin, xmax) & v["y"].between(ymin, ymax),
-    )
-    edge_in = F.exists(edges(geom["parts"]), lambda e: _segment_meets_box(e, xmin, ymin, xmax, ymax))
-    return F.coalesce(geom.isNotNull() & (vertex_in | edge_in), F.lit(False))
+
+    def body(parts: Column) -> Column:
+        vertex_in = F.exists(
+            F.flatten(parts),
+            lambda v: v["x"].between(xmin, xmax) & v["y"].between(ymin, ymax),
+        )
+        edge_in = F.exists(edges(parts), lambda e: _segment_meets_box(e, xmin, ymin, xmax, ymax))
+        return vertex_in | edge_in
+
+    return F.coalesce(let(geom["parts"], body), F.lit(False))
 
 
 def point_location(px: Column, py: Column, rings: Column) -> Column:

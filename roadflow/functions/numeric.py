@@ -64,19 +64,36 @@ def plain_decimal(col: Column) -> Column:
     scientific notation below 1e-3 and from 1e7 up (``1.0E-5``).  This moves the
     point instead, drops a trailing ``.0`` and never writes an exponent:
     0.00001, 51.5, 123, -0.298117.  NULL, NaN and infinities give NULL.
+    The input is evaluated once.
     """
-    s = col.cast("string")
-    sign = F.when(F.substring(s, 1, 1) == "-", F.lit("-")).otherwise(F.lit(""))
-    unsigned = F.regexp_replace(s, r"^-", "")
-    mantissa = F.regexp_extract(unsigned, r"^([0-9.]+)E", 1)
-    exponent = F.regexp_extract(unsigned, r"E(-?[0-9]+)$", 1).try_cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"(?<=.)0+$", "")
-    ndig = F.length(digits)
-    point = exponent + F.lit(1)
-    big = F.when(ndig <= point, F.concat(digits, F.repeat(F.lit("0"), point - ndig))).otherwise(
-        F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.lit(1 << 20)))
-    )
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    scientific = F.concat(sign, F.when(exponent >= 0, big).otherwise(small))
-    plain = F.regexp_replace(s, r"\.0$", "")
-    return F.when(is_finite(col), F.when(F.instr(s, "E") > 0, scientific).otherwise(plain))
+    return _let(col, _plain_decimal)
+
+
+def _let(value: Column, body) -> Column:
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _plain_decimal(col: Column) -> Column:
+    def from_text(s: Column) -> Column:
+        sign = F.when(F.substring(s, 1, 1) == "-", F.lit("-")).otherwise(F.lit(""))
+        unsigned = F.regexp_replace(s, r"^-", "")
+        mantissa = F.regexp_extract(unsigned, r"^([0-9.]+)E", 1)
+        exponent = F.regexp_extract(unsigned, r"E(-?[0-9]+)$", 1).try_cast("int")
+        digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"(?<=.)0+$", "")
+
+        def place(d: Column, e: Column) -> Column:
+            ndig = F.length(d)
+            point = e + F.lit(1)
+            big = F.when(ndig <= point, F.concat(d, F.repeat(F.lit("0"), point - ndig))).otherwise(
+                F.concat(d.substr(F.lit(1), point), F.lit("."), d.substr(point + 1, F.lit(1 << 20)))
+            )
+            small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), d)
+            return F.concat(sign, F.when(e >= 0, big).otherwise(small))
+
+        scientific = _let(
+            F.struct(digits.alias("d"), exponent.alias("e")), lambda de: place(de["d"], de["e"])
+        )
+        plain = F.regexp_replace(s, r"\.0$", "")
+        return F.when(F.instr(s, "E") > 0, scientific).otherwise(plain)
+
+    return F.when(is_finite(col), _let(col.cast("string"), from_text))

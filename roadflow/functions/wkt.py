@@ -11,21 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import plain_decimal
+from roadflow.functions.geometry import let
 from roadflow.schemas import GEOMETRY_DDL, WGS84
 
-_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_COORD = rf"{_NUM}\s+{_NUM}"
-_LIST = rf"\(\s*{_COORD}(?:\s*,\s*{_COORD})*\s*\)"
-_LISTS = rf"\(\s*{_LIST}(?:\s*,\s*{_LIST})*\s*\)"
-_POLYS = rf"\(\s*{_LISTS}(?:\s*,\s*{_LISTS})*\s*\)"
+# Possessive quantifiers keep matching linear in the text length, even on
+# long malformed text.
+_NUM = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_COORD = rf"{_NUM}\s++{_NUM}"
+_LIST = rf"\(\s*+{_COORD}(?:\s*+,\s*+{_COORD})*+\s*+\)"
+_LISTS = rf"\(\s*+{_LIST}(?:\s*+,\s*+{_LIST})*+\s*+\)"
+_POLYS = rf"\(\s*+{_LISTS}(?:\s*+,\s*+{_LISTS})*+\s*+\)"
 
 # Anchored, case-insensitive pattern of each accepted kind.
 PATTERNS = {
-    "POINT": rf"(?i)^\s*POINT\s*\(\s*{_COORD}\s*\)\s*$",
-    "LINESTRING": rf"(?i)^\s*LINESTRING\s*{_LIST}\s*$",
-    "MULTILINESTRING": rf"(?i)^\s*MULTILINESTRING\s*{_LISTS}\s*$",
-    "POLYGON": rf"(?i)^\s*POLYGON\s*{_LISTS}\s*$",
-    "MULTIPOLYGON": rf"(?i)^\s*MULTIPOLYGON\s*{_POLYS}\s*$",
+    "POINT": rf"(?i)^\s*+POINT\s*+\(\s*+{_COORD}\s*+\)\s*+$",
+    "LINESTRING": rf"(?i)^\s*+LINESTRING\s*+{_LIST}\s*+$",
+    "MULTILINESTRING": rf"(?i)^\s*+MULTILINESTRING\s*+{_LISTS}\s*+$",
+    "POLYGON": rf"(?i)^\s*+POLYGON\s*+{_LISTS}\s*+$",
+    "MULTIPOLYGON": rf"(?i)^\s*+MULTIPOLYGON\s*+{_POLYS}\s*+$",
 }
 
 LINEAR_KINDS = ("POINT", "LINESTRING", "MULTILINESTRING")
@@ -40,6 +43,15 @@ def _kind_of(text: Column, kinds) -> Column:
     return expr
 
 
+def keep_parsed(df, expr: Column, name: str):
+    """Rows of ``df`` where ``expr`` is not NULL, with it as column ``name``, evaluated once.
+
+    A plain filter on a computed column is pushed below the projection and
+    computes the expression twice; a generator over a 0/1-element array is not.
+    """
+    return df.select("*", F.explode(F.filter(F.array(expr), lambda g: g.isNotNull())).alias(name))
+
+
 def _parts(text: Column) -> Column:
     lists = F.regexp_extract_all(text, F.lit(r"\(([^()]*)\)"), 1)
 
@@ -62,20 +74,30 @@ def parse_wkt(text: Column, srid: int = WGS84, kinds=LINEAR_KINDS, check_degrees
     NULL results: NULL, empty, malformed or EMPTY text; a kind not in
     ``kinds``; a line, line part or ring with fewer than two vertices; and, for
     degrees (the default when ``srid`` is 4326), any longitude outside
-    [-180, 180] or latitude outside [-90, 90].
+    [-180, 180] or latitude outside [-90, 90].  The text, its kind and its
+    vertex lists are each computed once per row.
     """
     if check_degrees is None:
         check_degrees = srid == WGS84
-    kind = _kind_of(text, kinds)
-    parts = _parts(text)
-    ok = F.forall(parts, lambda p: F.size(p) >= 2) | (kind == "POINT")
-    if check_degrees:
-        ok = ok & F.forall(
-            F.flatten(parts),
-            lambda v: v["x"].between(-180.0, 180.0) & v["y"].between(-90.0, 90.0),
+
+    def finish(s: Column) -> Column:
+        kind, parts = s["kind"], s["parts"]
+        ok = F.forall(parts, lambda p: F.size(p) >= 2) | (kind == "POINT")
+        if check_degrees:
+            ok = ok & F.forall(
+                F.flatten(parts),
+                lambda v: v["x"].between(-180.0, 180.0) & v["y"].between(-90.0, 90.0),
+            )
+        geom = F.struct(kind.alias("kind"), F.lit(srid).cast("int").alias("srid"), parts.alias("parts"))
+        return F.when(kind.isNotNull() & ok, geom).otherwise(F.lit(None).cast(GEOMETRY_DDL))
+
+    def with_text(t: Column) -> Column:
+        return let(
+            _kind_of(t, kinds),
+            lambda k: let(F.struct(k.alias("kind"), F.when(k.isNotNull(), _parts(t)).alias("parts")), finish),
         )
-    geom = F.struct(kind.alias("kind"), F.lit(srid).cast("int").alias("srid"), parts.alias("parts"))
-    return F.when(kind.isNotNull() & ok, geom).otherwise(F.lit(None).cast(GEOMETRY_DDL))
+
+    return let(text, with_text)
 
 
 def make_point(x: Column, y: Column, srid: int = WGS84) -> Column:

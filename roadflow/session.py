@@ -19,12 +19,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "roadflow") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "roadflow", driver_memory: str = "8g"
+) -> SparkSession:
     """A session for local runs and tests; clusters supply their own settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -61,3 +64,39 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder that no earlier run has used, under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/roadflow-runs/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``'s executors.
+
+    Vectorised UDFs and stateful stream functions are pickled by reference, so
+    workers import ``roadflow`` themselves.  The package is zipped once per
+    application and distributed with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import roadflow
+
+    pkg_dir = os.path.dirname(os.path.abspath(roadflow.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="roadflow-pkg-"), "roadflow.zip")
+    import zipfile
+
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def active_session() -> SparkSession:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        raise RuntimeError("no active Spark session")
+    return spark
