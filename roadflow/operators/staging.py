@@ -49,8 +49,8 @@ def located(df: DataFrame) -> DataFrame:
     )
 
 
-def type_counts(df: DataFrame) -> DataFrame:
-    """Strict staged types for deduplicated count rows, in staged column order."""
+def type_counts(df: DataFrame, extra=()) -> DataFrame:
+    """Strict staged types for deduplicated count rows, in staged column order (plus ``extra``)."""
     whole = {c: round_to_long(F.col(c)) for c in ["easting", "northing"] + FLOW_COLUMNS}
     cols = []
     for name in STG_COUNT_COLUMNS:
@@ -64,7 +64,7 @@ def type_counts(df: DataFrame) -> DataFrame:
             cols.append(F.col(name).cast("bigint").alias(name))
         else:
             cols.append(F.col(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def stg_traffic_counts(count_loads: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def stg_traffic_counts(count_loads: DataFrame) -> DataFrame:
     return type_counts(newest_per_key(located(raw), COUNT_KEYS, COUNT_LOAD_COLUMNS))
 
 
-def road_derived(df: DataFrame) -> DataFrame:
-    """Parsed geometry, centroid and flags for deduplicated road rows, in staged column order."""
+def road_derived(df: DataFrame, extra=()) -> DataFrame:
+    """Parsed geometry, centroid and flags for deduplicated road rows, in staged column order (plus ``extra``)."""
     parsed = df.withColumn("geog", parse_wkt(F.col("geometry")))
     with_centroid = parsed.withColumn("_c", geo.sphere_centroid(F.col("geog")))
     return with_centroid.select(
@@ -93,7 +93,8 @@ def road_derived(df: DataFrame) -> DataFrame:
             if c == "is_zero_length"
             else F.col(c)
             for c in STG_ROAD_COLUMNS
-        ]
+        ],
+        *extra,
     )
 
 
