@@ -205,6 +205,61 @@ def _arrays_udf(to_srid: int):
 _ARRAY_UDFS: dict[int, object] = {}
 
 
+def format_coordinate(v: float) -> str:
+    """Plain decimal with the fewest digits that read back to the same double; no exponent."""
+    return np.format_float_positional(v, unique=True, trim="-")
+
+
+def _wkt_text(kind: str, xs: np.ndarray, ys: np.ndarray, sizes) -> str:
+    lists, start = [], 0
+    for n in sizes:
+        n = int(n)
+        lists.append(", ".join(f"{format_coordinate(a)} {format_coordinate(b)}" for a, b in zip(xs[start : start + n], ys[start : start + n])))
+        start += n
+    if kind in ("POINT", "LINESTRING"):
+        return f"{kind} ({lists[0]})"
+    return f"{kind} (" + ", ".join(f"({s})" for s in lists) + ")"
+
+
+def _wkt_udf(to_srid: int):
+    conv = _convert(to_srid)
+
+    def run(kinds: pd.Series, xs: pd.Series, ys: pd.Series, sizes: pd.Series) -> pd.Series:
+        valid = [k is not None and x is not None for k, x in zip(kinds, xs)]
+        counts = np.array([len(x) if ok else 0 for x, ok in zip(xs, valid)], dtype=np.int64)
+        flat_x = np.concatenate([np.asarray(x, dtype=float) for x, ok in zip(xs, valid) if ok] or [np.zeros(0)])
+        flat_y = np.concatenate([np.asarray(y, dtype=float) for y, ok in zip(ys, valid) if ok] or [np.zeros(0)])
+        cx, cy = conv(flat_x, flat_y)
+        out, start = [], 0
+        for k, ok, n, sz in zip(kinds, valid, counts, sizes):
+            if not ok:
+                out.append(None)
+                continue
+            out.append(_wkt_text(k, cx[start : start + n], cy[start : start + n], sz))
+            start += n
+        return pd.Series(out, dtype=object)
+
+    return pandas_udf(run, T.StringType())
+
+
+_WKT_UDFS: dict[int, object] = {}
+
+
+def reprojected_wkt(geom: Column, to_srid: int) -> Column:
+    """WKT of a geometry with every vertex converted to ``to_srid``, in one vectorised call per batch.
+
+    Expects a column reference; NULL geometry gives NULL.
+    """
+    ship_package(active_session())
+    if to_srid not in _WKT_UDFS:
+        _WKT_UDFS[to_srid] = _wkt_udf(to_srid)
+    parts = geom["parts"]
+    xs = F.flatten(F.transform(parts, lambda p: F.transform(p, lambda v: v["x"])))
+    ys = F.flatten(F.transform(parts, lambda p: F.transform(p, lambda v: v["y"])))
+    sizes = F.transform(parts, lambda p: F.size(p))
+    return _WKT_UDFS[to_srid](geom["kind"], xs, ys, sizes)
+
+
 def convert_points(x: Column, y: Column, to_srid: int) -> Column:
     """struct(x, y) of one point converted to ``to_srid`` (4326 or 27700)."""
     ship_package(active_session())

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import sinks
-from roadflow.functions.geodesy import reproject_geometry
+from roadflow.functions.geodesy import reprojected_wkt
 from roadflow.functions.text import title_case
-from roadflow.functions.wkt import keep_parsed, to_wkt
+from roadflow.functions.wkt import keep_parsed
 from roadflow.operators import marts, spatial, staging
 from roadflow.plans.models import write_network_summary
 from roadflow.plans.traffic import DEFAULT_LOAD_TIME
 from roadflow.schemas import ROAD_LINK_SCHEMA
-from roadflow.session import new_run_dir, shared_dir
+from roadflow.session import new_run_dir, shared_dir, spread
 from roadflow.sources import tables
 
 log = logging.getLogger(__name__)
@@ -35,11 +35,11 @@ def district_areas(boundaries: DataFrame) -> DataFrame:
 
 
 def run_filter_intersects_box(spark: SparkSession, root: str, box=spatial.REGION_BOX) -> DataFrame:
-    return spatial.filter_intersects_box(tables.road_links(spark, root), box)
+    return spatial.filter_intersects_box(spread(tables.road_links(spark, root)), box)
 
 
 def run_reproject_wgs84(spark: SparkSession, root: str) -> DataFrame:
-    return spatial.vertices_wgs84(tables.road_links(spark, root))
+    return spatial.vertices_wgs84(spread(tables.road_links(spark, root)))
 
 
 def run_normalize_crs(spark: SparkSession, root: str) -> DataFrame:
@@ -57,20 +57,20 @@ def run_resolve_boundaries(
 
 
 def run_repair_geometry(spark: SparkSession, root: str) -> DataFrame:
-    return spatial.repair_geometry(tables.road_links(spark, root))
+    return spatial.repair_geometry(spread(tables.road_links(spark, root)))
 
 
 def run_coerce_single_line(spark: SparkSession, root: str) -> DataFrame:
-    return spatial.coerce_single_line(tables.road_links(spark, root))
+    return spatial.coerce_single_line(spread(tables.road_links(spark, root)))
 
 
 def run_backfill_length(spark: SparkSession, root: str, mode: str = "whole") -> DataFrame:
-    return spatial.backfill_length(tables.road_links(spark, root), mode)
+    return spatial.backfill_length(spread(tables.road_links(spark, root)), mode)
 
 
 def run_road_spatial_qa(spark: SparkSession, root: str) -> DataFrame:
     counts: dict = {}
-    out = spatial.road_spatial_qa(tables.road_links(spark, root), counts)
+    out = spatial.road_spatial_qa(spread(tables.road_links(spark, root)), counts)
     log.info("road spatial QA counts: %s", counts)
     return out
 
@@ -78,7 +78,7 @@ def run_road_spatial_qa(spark: SparkSession, root: str) -> DataFrame:
 def run_spatial_join_within(spark: SparkSession, root: str) -> DataFrame:
     """Road links left-joined to the district polygons that wholly contain them."""
     areas = district_areas(tables.boundaries(spark, root))
-    return spatial.spatial_join_within(tables.road_links(spark, root), areas)
+    return spatial.spatial_join_within(spread(tables.road_links(spark, root)), areas)
 
 
 def run_count_points_within_areas(spark: SparkSession, root: str) -> DataFrame:
@@ -176,21 +176,20 @@ def ingest_roads(
     cleaned = spatial.spatial_qa(joined, keep=["area_name"], counts=counts)
     if qa is not None:
         qa.update(
-            links_in_box=None,
+            matched_rows=joined.filter(F.col("area_name").isNotNull()).count(),
             joined_rows=counts["rows_in"],
             null_geometry=counts["null_geometry"],
             invalid_rows=counts["invalid_rows"],
             not_line_dropped=counts["not_line"] if counts["invalid_rows"] > 0 else 0,
         )
     log.info("road QA counts: %s", counts)
-    wgs = reproject_geometry(F.col("g"), 4326)
     return cleaned.select(
         F.col("id").alias("road_id"),
         F.col("name_1").alias("road_name"),
         F.col("road_classification").alias("road_type"),
         F.col("area_name").alias("borough"),
         "length_m",
-        to_wkt(wgs).alias("geometry"),
+        reprojected_wkt(F.col("g"), 4326).alias("geometry"),
         F.lit(CRS_SOURCE).alias("crs_source"),
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
     )
@@ -205,7 +204,7 @@ def write_raw_roads(rows: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
 def run_ingest_roads(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     rows = ingest_roads(
         spark,
-        tables.road_links(spark, root),
+        spread(tables.road_links(spark, root)),
         tables.boundaries(spark, root),
         tables.borough_areas(spark, root),
         loaded_at,
@@ -224,7 +223,7 @@ def run_roads_files_to_network_summary(
     out_dir = new_run_dir(spark, "roads-files")
     rows = ingest_roads(
         spark,
-        tables.road_links(spark, root),
+        spread(tables.road_links(spark, root)),
         tables.boundaries(spark, root),
         tables.borough_areas(spark, root),
         loaded_at,

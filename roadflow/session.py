@@ -7,7 +7,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing of small shuffles, skew-join splitting) and Arrow transfer for the
@@ -100,3 +100,17 @@ def active_session() -> SparkSession:
     if spark is None:
         raise RuntimeError("no active Spark session")
     return spark
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    Small inputs stored as one file arrive as one partition, which would put
+    CPU-heavy per-row work (geometry parsing, vertex maths) on one task.  Large
+    inputs already have many file splits and pass through unchanged, so this
+    adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
