@@ -47,6 +47,29 @@ def write_date_partitioned(
     return back, int(obs.get["rows"])
 
 
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def has_partitions(spark, path: str) -> bool:
+    """Whether the partitioned table at ``path`` holds at least one committed partition folder."""
+    _, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(
+        st.isDirectory() and "=" in st.getPath().getName() and not st.getPath().getName().startswith(".")
+        for st in fs.listStatus(p)
+    )
+
+
+def table_written(spark, path: str) -> bool:
+    """Whether a complete table is at ``path``: its writer's ``_SUCCESS`` marker, or committed partitions."""
+    jvm, p, fs = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or has_partitions(spark, path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` queryable by name from SQL in this session."""
     df.createOrReplaceTempView(name)

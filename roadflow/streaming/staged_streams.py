@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import marts
 from roadflow.schemas import NETWORK_SUMMARY_COLUMNS, ROAD_DENSITY_COLUMNS, TABLE_SCHEMAS, TRAFFIC_SUMMARY_COLUMNS
 from roadflow.session import shared_dir
+from roadflow.sinks import has_partitions, table_written
 from roadflow.streaming import upsert
 from roadflow.streaming.upsert import StagedKind
 
@@ -54,11 +55,11 @@ def read_loads_stream(spark: SparkSession, folder: str, table: str, max_files: i
     return reader.parquet(folder)
 
 
-def _old_rows(spark: SparkSession, staged_path: str, changed: DataFrame, kind: StagedKind) -> DataFrame:
+def _old_rows(spark: SparkSession, staged_path: str, changed: DataFrame, kind: StagedKind, buckets: int) -> DataFrame:
     """Staged rows currently held for the changed keys (empty before the first merge)."""
-    if not upsert._table_exists(spark, staged_path):
+    if not has_partitions(spark, staged_path):
         return None
-    keys = changed.select(*kind.keys).withColumn("bucket", upsert.bucket_of(kind.keys, upsert.DEFAULT_BUCKETS))
+    keys = changed.select(*kind.keys).withColumn("bucket", upsert.bucket_of(kind.keys, buckets))
     current = spark.read.parquet(staged_path)
     hit = current.join(F.broadcast(keys.select("bucket").distinct()), "bucket", "left_semi")
     cond = [hit[k].eqNullSafe(keys[k]) for k in kind.keys]
@@ -74,8 +75,12 @@ def run_stream(
     checkpoint: str,
     on_change: Callable[[SparkSession, DataFrame | None, DataFrame], None] | None = None,
     max_files: int | None = None,
+    buckets: int = upsert.DEFAULT_BUCKETS,
 ) -> None:
-    """Process every file now available, then stop; rerunning resumes from the checkpoint."""
+    """Process every file now available, then stop; rerunning resumes from the checkpoint.
+
+    ``buckets`` must stay the same for the life of the staged table.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -83,8 +88,8 @@ def run_stream(
         changed = batch.checkpoint()
         if changed.isEmpty():
             return
-        old = _old_rows(session, staged_path, changed, kind) if on_change else None
-        upsert.merge_rows(session, staged_path, changed, kind)
+        old = _old_rows(session, staged_path, changed, kind, buckets) if on_change else None
+        upsert.merge_rows(session, staged_path, changed, kind, buckets)
         if on_change:
             keys = changed.select(*kind.keys)
             new = upsert.read_staged(session, staged_path, kind)
@@ -115,7 +120,7 @@ def _signed(old: DataFrame | None, new: DataFrame) -> DataFrame:
 
 def _apply_deltas(spark: SparkSession, state_path: str, deltas: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Add per-group deltas to the state table at ``state_path``; groups with no rows left are dropped."""
-    if upsert._table_exists(spark, state_path):
+    if table_written(spark, state_path):
         state = spark.read.parquet(state_path)
         cond = [state[k].eqNullSafe(deltas[k]) for k in keys]
         joined = state.join(deltas, cond, "full_outer")
