@@ -37,12 +37,6 @@ REFRESH_TABLES = [
 ]
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def refresh_all(spark: SparkSession, root: str, out_dir: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Rebuild every table under ``out_dir`` from the raw sources in ``root``; one row count per table."""
     areas = tables.borough_areas(spark, root)
@@ -50,7 +44,7 @@ def refresh_all(spark: SparkSession, root: str, out_dir: str, loaded_at: dt.date
 
     def step(name: str, build, writer=None) -> DataFrame:
         path = f"{out_dir}/{name}"
-        if _complete(spark, path):
+        if sinks.table_written(spark, path):
             log.info("%s already complete, reused", name)
             written = spark.read.parquet(path)
             counts_out[name] = written.count()

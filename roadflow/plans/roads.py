@@ -96,12 +96,6 @@ def run_count_points_within_areas(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cached subset
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
