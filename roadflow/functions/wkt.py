@@ -53,19 +53,21 @@ def keep_parsed(df, expr: Column, name: str):
 
 
 def _parts(text: Column) -> Column:
+    """Vertex lists of already validated WKT: split on separators, no per-number regex."""
     lists = F.regexp_extract_all(text, F.lit(r"\(([^()]*)\)"), 1)
 
-    def vertices(lst: Column) -> Column:
-        nums = F.regexp_extract_all(lst, F.lit(_NUM), 0)
-        return F.transform(
-            F.sequence(F.lit(0), (F.size(nums) / 2 - 1).cast("int")),
-            lambda i: F.struct(
-                F.try_element_at(nums, i * 2 + 1).try_cast("double").alias("x"),
-                F.try_element_at(nums, i * 2 + 2).try_cast("double").alias("y"),
+    def vertex(c: Column) -> Column:
+        return let(
+            F.split(c, r"\s+"),
+            lambda xy: F.struct(
+                F.element_at(xy, 1).try_cast("double").alias("x"),
+                F.element_at(xy, 2).try_cast("double").alias("y"),
             ),
         )
 
-    return F.transform(lists, vertices)
+    return F.transform(
+        lists, lambda lst: F.transform(F.split(F.regexp_replace(lst, r"^\s+|\s+$", ""), r"\s*,\s*"), vertex)
+    )
 
 
 def parse_wkt(text: Column, srid: int = WGS84, kinds=LINEAR_KINDS, check_degrees: bool | None = None) -> Column:

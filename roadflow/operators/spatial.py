@@ -219,10 +219,15 @@ def backfill_length(links: DataFrame, mode: str = "whole") -> DataFrame:
 # ---------------------------------------------------------------- spatial QA
 
 
-def qa_counts(parsed: DataFrame) -> dict[str, int]:
-    """Input rows, NULL geometries, invalid rows and rows that are not lines, in one pass."""
+def qa_counts(parsed: DataFrame, extra: dict | None = None) -> dict[str, int]:
+    """Input rows, NULL geometries, invalid rows and rows that are not lines, in one pass.
+
+    ``extra`` adds named count expressions to the same pass.
+    """
     g = F.col("g")
+    more = [expr.alias(name) for name, expr in (extra or {}).items()]
     row = parsed.agg(
+        *more,
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(g.isNull()).alias("null_geometry"),
         F.count_if(g.isNotNull() & ~is_valid(g)).alias("invalid_rows"),
@@ -234,19 +239,31 @@ def qa_counts(parsed: DataFrame) -> dict[str, int]:
     return row.asDict()
 
 
-def spatial_qa(links: DataFrame, keep: list[str] | None = None, counts: dict | None = None) -> DataFrame:
+def spatial_qa(
+    links: DataFrame,
+    keep: list[str] | None = None,
+    counts: dict | None = None,
+    parsed: str | None = None,
+    extra_counts: dict | None = None,
+) -> DataFrame:
     """Drop missing shapes; if any shape is invalid, drop invalid and non-line rows and reduce to one line.
 
     ``length_m`` is ``length`` unless that is NULL in every input row; then
     it is the planar length of the final geometry.  ``keep`` names extra
-    columns to carry through; ``counts`` receives the QA counts.
+    columns to carry through; ``counts`` receives the QA counts.  With
+    ``parsed`` naming a column that already holds the parsed geometry, the
+    WKT is not parsed again.
     """
     keep = keep or []
-    parsed = links.withColumn("g", parse_grid_lines(F.col("geometry")))
-    stats = qa_counts(parsed)
+    if parsed is None:
+        with_g = links.withColumn("g", parse_grid_lines(F.col("geometry")))
+        present = keep_parsed(links, parse_grid_lines(F.col("geometry")), "g")
+    else:
+        with_g = links.withColumnRenamed(parsed, "g") if parsed != "g" else links
+        present = with_g.filter(F.col("g").isNotNull())
+    stats = qa_counts(with_g, extra_counts)
     if counts is not None:
         counts.update(stats)
-    present = keep_parsed(links, parse_grid_lines(F.col("geometry")), "g")
     if stats["invalid_rows"] > 0:
         present = present.filter(is_valid(F.col("g")) & F.col("g.kind").isin("LINESTRING", "MULTILINESTRING"))
         # Materialise the merged line as its own column, so later lambdas read

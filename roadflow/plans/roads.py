@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import sinks
+from roadflow.functions import geometry as geo
 from roadflow.functions.geodesy import reprojected_wkt
 from roadflow.functions.text import title_case
 from roadflow.functions.wkt import keep_parsed
@@ -156,21 +157,24 @@ def ingest_roads(
     The joined rows are checkpointed (reliably, in the shared folder) before
     QA, because QA makes a whole-table decision and then reads them again.
     """
-    in_box = spatial.filter_intersects_box(links, box)
     resolved = spatial.resolve_boundaries(boundaries, lookup, box, layer_order)
     areas = keep_parsed(
         resolved.select("boundary_id", F.col("borough").alias("name"), "geometry"),
         spatial.parse_grid_areas(F.col("geometry")),
         "geom",
     ).drop("geometry")
-    parsed = keep_parsed(in_box, spatial.parse_grid_lines(F.col("geometry")), "g")
+    # Each link is parsed once; the parsed geometry travels through the join
+    # and the checkpoint into spatial QA.
+    parsed = keep_parsed(links, spatial.parse_grid_lines(F.col("geometry")), "g")
+    in_box = parsed.filter(geo.intersects_box(F.col("g"), box))
     shared_dir(spark)
-    joined = spatial.join_within(parsed, areas).drop("g").checkpoint()
+    joined = spatial.join_within(in_box, areas).checkpoint()
     counts: dict = {}
-    cleaned = spatial.spatial_qa(joined, keep=["area_name"], counts=counts)
+    matched = {"matched_rows": F.count_if(F.col("area_name").isNotNull())}
+    cleaned = spatial.spatial_qa(joined, keep=["area_name"], counts=counts, parsed="g", extra_counts=matched)
     if qa is not None:
         qa.update(
-            matched_rows=joined.filter(F.col("area_name").isNotNull()).count(),
+            matched_rows=counts["matched_rows"],
             joined_rows=counts["rows_in"],
             null_geometry=counts["null_geometry"],
             invalid_rows=counts["invalid_rows"],
