@@ -224,18 +224,63 @@ MART_SPECS = {
 }
 
 
+MART_GROUP_BUCKETS = 16
+
+
+def rewrite_partitions(spark: SparkSession, mart: DataFrame, path: str, part_col: str, affected: DataFrame) -> None:
+    """Rewrite only the partitions of ``path`` named in ``affected``, from the full new mart.
+
+    Falls back to replacing the whole (small) mart when a partition empties,
+    because a dynamic overwrite cannot remove a partition it writes no rows to.
+    """
+    if not has_partitions(spark, path):
+        mart.write.mode("overwrite").partitionBy(part_col).parquet(path)
+        return
+    touched = affected.select(part_col).distinct()
+    rows = mart.join(F.broadcast(touched), part_col, "left_semi").checkpoint()
+    still_there = rows.select(part_col).distinct().count()
+    if still_there < touched.count():
+        mart.checkpoint().write.mode("overwrite").partitionBy(part_col).parquet(path)
+        return
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
+
+
+def _group_bucket():
+    return F.pmod(F.xxhash64(F.col("borough")), F.lit(MART_GROUP_BUCKETS)).cast("int")
+
+
 def mart_updater(kind_name: str, state_path: str, mart_path: str, derive: Callable[[DataFrame], DataFrame], partition_by=None):
-    """A change handler that folds signed deltas into the state and rewrites the mart."""
+    """A change handler that folds signed deltas into the state and rewrites the changed mart partitions.
+
+    Marts partitioned by ``partition_by`` (the load date) rewrite the dates
+    their changed groups had before or have now; the others are stored by a
+    hash bucket of the borough and rewrite the buckets of changed boroughs.
+    """
     keys, delta_fn = MART_SPECS[kind_name]
 
     def on_change(spark: SparkSession, old: DataFrame | None, new: DataFrame) -> None:
-        deltas = delta_fn(_signed(old, new))
+        deltas = delta_fn(_signed(old, new)).checkpoint()
         measures = [c for c in deltas.columns if c not in keys]
+        before = spark.read.parquet(mart_path) if has_partitions(spark, mart_path) else None
         state = _apply_deltas(spark, state_path, deltas, keys, measures)
-        mart = derive(state).checkpoint()
-        writer = mart.write.mode("overwrite")
+        mart = derive(state)
+        changed = deltas.select("borough", *([k for k in ("road_type", "year") if k in keys])).distinct()
+        group = [c for c in changed.columns]
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(mart_path)
+            now = mart.join(changed, [mart[c].eqNullSafe(changed[c]) for c in group], "left_semi").select(partition_by)
+            affected = now
+            if before is not None:
+                was = before.join(changed, [before[c].eqNullSafe(changed[c]) for c in group], "left_semi")
+                affected = now.unionByName(was.select(partition_by))
+            rewrite_partitions(spark, mart, mart_path, partition_by, affected)
+        else:
+            bucketed = mart.withColumn("_bucket", _group_bucket())
+            rewrite_partitions(spark, bucketed, mart_path, "_bucket", changed.withColumn("_bucket", _group_bucket()))
 
     return on_change
+
+
+def read_mart(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
+    """A streamed mart as stored, in its published columns."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).select(*columns)
