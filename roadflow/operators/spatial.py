@@ -15,6 +15,7 @@ on the cell otherwise.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -287,8 +288,13 @@ def areas_from_boundaries(boundaries: DataFrame, layers=("district_borough_unita
     return keep_parsed(rows, parse_grid_areas(F.col("geometry")), "geom").select("boundary_id", "name", "geom")
 
 
-def cell_index(areas: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
-    """cell -> candidate areas whose envelope covers the cell."""
+# Area sets with at most this many vertices are handed to the within-test as a
+# broadcast (about 16 bytes per vertex); larger sets travel with the join.
+BROADCAST_AREA_VERTICES = 4_000_000
+
+
+def cell_index(areas: DataFrame, cell_m: float = DEFAULT_CELL_M, with_rings: bool = True) -> DataFrame:
+    """cell -> candidate areas whose envelope covers the cell (ids and envelopes, rings if asked)."""
     env = areas.withColumn("env", geo.envelope(F.col("geom")))
     cx0, cx1 = F.floor(F.col("env.xmin") / cell_m), F.floor(F.col("env.xmax") / cell_m)
     cy0, cy1 = F.floor(F.col("env.ymin") / cell_m), F.floor(F.col("env.ymax") / cell_m)
@@ -300,9 +306,10 @@ def cell_index(areas: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
         F.explode(F.sequence(cx0, cx1)).alias("cx"),
         F.sequence(cy0, cy1).alias("_ys"),
     ).select("*", F.explode("_ys").alias("cy")).drop("_ys")
-    return cells.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("boundary_id", "name", "env", F.col("geom.parts").alias("rings"))).alias("cands")
-    )
+    fields = [F.col("boundary_id"), F.col("name"), F.col("env")]
+    if with_rings:
+        fields.append(F.col("geom.parts").alias("rings"))
+    return cells.groupBy("cx", "cy").agg(F.collect_list(F.struct(*fields)).alias("cands"))
 
 
 def _cell_of(x: Column, y: Column, cell_m: float) -> list[Column]:
@@ -329,6 +336,42 @@ def _within_udf(
     return pd.Series(out)
 
 
+def _broadcast_within_udf(rings_by_id):
+    """The within-test reading area rings from a broadcast ``{boundary_id: [(xs, ys), ...]}``."""
+
+    def run(xs: pd.Series, ys: pd.Series, sizes: pd.Series, ids: pd.Series) -> pd.Series:
+        table = rings_by_id.value
+        out = []
+        for x, y, n, k in zip(xs, ys, sizes, ids):
+            if x is None or k is None or len(k) == 0:
+                out.append([])
+                continue
+            parts = planar.split_parts(x, y, n)
+            out.append([i + 1 for i, b in enumerate(k) if planar.line_within(parts, table[int(b)])])
+        return pd.Series(out)
+
+    return pandas_udf(run, T.ArrayType(T.IntegerType()))
+
+
+def area_rings_if_small(areas: DataFrame, limit: int = BROADCAST_AREA_VERTICES):
+    """``{boundary_id: rings}`` when the areas hold at most ``limit`` vertices in total, else None.
+
+    Areas are streamed to the driver partition by partition and the read
+    stops as soon as the running vertex count passes ``limit``, so the driver
+    never holds more than the budget.
+    """
+    table, total = {}, 0
+    rows = areas.select("boundary_id", "geom.parts", F.size(F.flatten(F.col("geom.parts"))).alias("n"))
+    for r in rows.toLocalIterator():
+        total += r.n or 0
+        if total > limit:
+            return None
+        table[int(r.boundary_id)] = [
+            (np.asarray([v.x for v in ring], dtype=float), np.asarray([v.y for v in ring], dtype=float)) for ring in r.parts
+        ]
+    return table
+
+
 def _flat(parts: Column) -> list[Column]:
     """A parts array as flat x and y arrays plus the size of each part."""
     return [
@@ -355,8 +398,16 @@ def _covers(env: Column, link_env: Column) -> Column:
 
 
 def join_within(links: DataFrame, areas: DataFrame, cell_m: float = DEFAULT_CELL_M, geom: str = "g") -> DataFrame:
-    """Each link row once per containing area (``boundary_id``, ``area_name``), or once with NULLs."""
-    index = cell_index(areas, cell_m)
+    """Each link row once per containing area (``boundary_id``, ``area_name``), or once with NULLs.
+
+    A small area set (checked by vertex count) is broadcast to the
+    within-test once, so the cell index carries only ids and envelopes;
+    a large one travels with the join instead.
+    """
+    spark = active_session()
+    areas = areas.persist()
+    rings = area_rings_if_small(areas)
+    index = cell_index(areas, cell_m, with_rings=rings is None)
     first = F.col(geom)["parts"][0][0]
     keyed = links.withColumn("_env", geo.envelope(F.col(geom))).select(
         "*", *_cell_of(first["x"], first["y"], cell_m)
@@ -364,7 +415,12 @@ def join_within(links: DataFrame, areas: DataFrame, cell_m: float = DEFAULT_CELL
     joined = keyed.join(index, ["cx", "cy"], "left").drop("cx", "cy")
     cands = F.filter(F.coalesce(F.col("cands"), F.array()), lambda c: _covers(c["env"], F.col("_env")))
     narrowed = joined.withColumn("cands", cands)
-    hits = _within_hits(F.col(geom)["parts"], F.col("cands"))
+    if rings is None:
+        hits = _within_hits(F.col(geom)["parts"], F.col("cands"))
+    else:
+        ship_package(spark)
+        udf = _broadcast_within_udf(spark.sparkContext.broadcast(rings))
+        hits = udf(*_flat(F.col(geom)["parts"]), F.transform(F.col("cands"), lambda c: c["boundary_id"]))
     matched = narrowed.withColumn("_hits", F.transform(hits, lambda k: F.element_at(F.col("cands"), k)))
     return (
         matched.select("*", F.explode_outer("_hits").alias("_hit"))
