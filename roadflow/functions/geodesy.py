@@ -273,29 +273,3 @@ def convert_coordinate_arrays(xs: Column, ys: Column, to_srid: int) -> Column:
     if to_srid not in _ARRAY_UDFS:
         _ARRAY_UDFS[to_srid] = _arrays_udf(to_srid)
     return _ARRAY_UDFS[to_srid](xs, ys)
-
-
-def reproject_geometry(geom: Column, to_srid: int) -> Column:
-    """Every vertex of a geometry converted between the grid and WGS84; NULL stays NULL.
-
-    Expects a column reference (the geometry is read several times).
-    """
-    parts = geom["parts"]
-    xs = F.flatten(F.transform(parts, lambda p: F.transform(p, lambda v: v["x"])))
-    ys = F.flatten(F.transform(parts, lambda p: F.transform(p, lambda v: v["y"])))
-    converted = convert_coordinate_arrays(xs, ys, to_srid)
-    sizes = F.transform(parts, lambda p: F.size(p))
-    offsets = F.transform(sizes, lambda s, i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda a, b: a + b))
-
-    def rebuild(c: Column) -> Column:
-        verts = F.transform(c["x"], lambda vx, i: F.struct(vx.alias("x"), F.element_at(c["y"], i + 1).alias("y")))
-        return F.transform(
-            F.arrays_zip(offsets.alias("o"), sizes.alias("n")),
-            lambda on: F.slice(verts, on["o"] + 1, on["n"]),
-        )
-
-    rebuilt = F.element_at(F.transform(F.array(converted), rebuild), 1)
-    return F.when(
-        geom.isNotNull(),
-        F.struct(geom["kind"].alias("kind"), F.lit(to_srid).cast("int").alias("srid"), rebuilt.alias("parts")),
-    )

@@ -48,10 +48,6 @@ def round_to_long(col: Column) -> Column:
     return F.when(is_finite(col), F.round(col, 0).try_cast("bigint"))
 
 
-def round_half_up(col: Column, digits: int) -> Column:
-    return F.round(col, digits)
-
-
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator.cast("double"), F.nullif(denominator.cast("double"), F.lit(0.0)))

@@ -26,7 +26,6 @@ from roadflow.sources import tables
 log = logging.getLogger(__name__)
 
 CRS_SOURCE = "os_open_roads"
-ROADS_CLEAN_COLUMNS = ["road_id", "road_name", "road_type", "borough", "length_m", "geometry", "crs_source", "loaded_at"]
 
 
 def district_areas(boundaries: DataFrame) -> DataFrame:

@@ -9,19 +9,9 @@ line part or polygon ring.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 WGS84 = 4326
 BNG = 27700
 
-VERTEX = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
-GEOMETRY = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("srid", T.IntegerType()),
-        T.StructField("parts", T.ArrayType(T.ArrayType(VERTEX))),
-    ]
-)
 GEOMETRY_DDL = "struct<kind:string,srid:int,parts:array<array<struct<x:double,y:double>>>>"
 
 # The 13 annual-average-daily-flow columns of a count record, in table order.
