@@ -7,6 +7,7 @@ import pytest
 
 from roadflow.functions import geodesy, planar
 from roadflow.operators import spatial
+from roadflow.sources import tables
 
 # Area P: square (0,0)-(10,10) with a hole (4,4)-(6,6); Q: (10,0)-(20,10); R: (0,0)-(3,3).
 AREAS = [
@@ -137,3 +138,57 @@ def test_reprojection_control_points():
     assert lon[1] == pytest.approx(1.7160519, abs=1e-6) and lat[1] == pytest.approx(52.6579786, abs=1e-6)
     e, n = geodesy.wgs84_to_grid_arrays(lon, lat)
     assert np.allclose(e, [530000.0, 651409.903], atol=0.01) and np.allclose(n, [180000.0, 313177.270], atol=0.01)
+
+
+def test_normalize_crs_converts_degrees(spark):
+    lon, lat = geodesy.grid_to_wgs84_arrays([530000.0, 531000.0, 531000.0, 530000.0], [180000.0, 180000.0, 181000.0, 181000.0])
+    ring = ", ".join(f"{float(x)!r} {float(y)!r}" for x, y in zip(list(lon) + [lon[0]], list(lat) + [lat[0]]))
+    rows = [
+        (1, "district_borough_unitary", "Made Up", 4326, f"POLYGON (({ring}))"),
+        (2, "district_borough_unitary", "Kept", None, "POLYGON ((0 0, 1 0, 1 1, 0 0))"),
+        (3, "district_borough_unitary", "Broken", 27700, "POLYGON ((0 0, 1 0"),
+    ]
+    df = spark.createDataFrame(rows, tables.TABLE_SCHEMAS["boundaries"])
+    out = {r.boundary_id: r for r in spatial.normalize_crs(df).collect()}
+    assert set(out) == {1, 2} and out[2].geometry == rows[1][4] and out[1].srid == 27700
+    coords = [tuple(map(float, c.split())) for c in out[1].geometry[len("POLYGON ((") : -2].split(", ")]
+    want = [(530000.0, 180000.0), (531000.0, 180000.0), (531000.0, 181000.0), (530000.0, 181000.0), (530000.0, 180000.0)]
+    assert np.allclose(coords, want, atol=0.01)
+    bad = spark.createDataFrame([(9, "x", "y", 3857, "POLYGON ((0 0, 1 0, 1 1, 0 0))")], tables.TABLE_SCHEMAS["boundaries"])
+    with pytest.raises(Exception, match="boundary_id 9"):
+        spatial.normalize_crs(bad).collect()
+
+
+def test_resolve_boundaries_order(spark):
+    rows = [
+        (1, "boundary_line_ceremonial_counties", "Far County", 27700, "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"),
+        (2, "district_borough_unitary", "CAMDEN", 27700, "POLYGON ((10 10, 20 10, 20 20, 10 20, 10 10))"),
+        (3, "district_borough_unitary", "Elsewhere", 27700, "POLYGON ((10 10, 20 10, 20 20, 10 20, 10 10))"),
+    ]
+    b = spark.createDataFrame(rows, tables.TABLE_SCHEMAS["boundaries"])
+    lookup = spark.createDataFrame([("Camden", 1.0, 51.5, -0.1)], tables.TABLE_SCHEMAS["borough_areas"])
+    got = spatial.resolve_boundaries(b, lookup, box=(5, 5, 30, 30)).collect()
+    assert [(r.boundary_id, r.borough) for r in got] == [(2, "Camden")]  # the county misses the box
+    with pytest.raises(ValueError, match="no boundary layer"):
+        spatial.resolve_boundaries(b.filter("boundary_id = 1"), lookup, box=(5, 5, 30, 30))
+    named = spatial.filter_named_areas(b, lookup).collect()
+    assert [(r.boundary_id, r.name, r.borough) for r in named] == [(2, "CAMDEN", "Camden")]
+
+
+def test_points_within_areas_brute_force(spark):
+    rng = np.random.default_rng(11)
+    pts = [(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(-2, 22, size=(300, 2)).round(1))]
+    pts += [("edge", 10.0, 5.0), ("hole", 5.0, 5.0), ("corner", 0.0, 0.0)]
+    points = spark.createDataFrame(pts, "id string, x double, y double")
+    areas = areas_frame(spark)
+    got = sorted((r.id, r.boundary_id) for r in spatial.points_within_areas(points, areas, "x", "y", cell_m=3.0).collect())
+    edges = {
+        r.boundary_id: planar._ring_edges([(np.array([v.x for v in p]), np.array([v.y for v in p])) for p in r.geom.parts])
+        for r in areas.collect()
+    }
+    want = []
+    for i, x, y in pts:
+        hits = [b for b, e in edges.items() if planar.locate(x, y, e) == 1]
+        want.extend((i, b) for b in hits) if hits else want.append((i, None))
+    assert got == sorted(want, key=lambda t: (t[0], -1 if t[1] is None else t[1]))
+    assert ("edge", None) in got and ("hole", None) in got
