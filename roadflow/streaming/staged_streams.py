@@ -265,7 +265,7 @@ def mart_updater(kind_name: str, state_path: str, mart_path: str, derive: Callab
         state = _apply_deltas(spark, state_path, deltas, keys, measures)
         mart = derive(state)
         changed = deltas.select("borough", *([k for k in ("road_type", "year") if k in keys])).distinct()
-        group = [c for c in changed.columns]
+        group = changed.columns
         if partition_by:
             now = mart.join(changed, [mart[c].eqNullSafe(changed[c]) for c in group], "left_semi").select(partition_by)
             affected = now
