@@ -98,8 +98,8 @@ def ingest_qa_counts(
     region: str = counts.DEFAULT_REGION,
 ) -> DataFrame:
     """Quality counts of both loads as (job, measure, value)."""
-    read = page_source.read_pages(pages)
-    records = read.select(F.explode("data").alias("record"))
+    read, _ = page_source.read_records(pages)
+    records = read.select("record")
     in_region = counts.region_match(F.col("record"), region)
     located = parse_decimal(F.col("record")["latitude"]).isNotNull() & parse_decimal(F.col("record")["longitude"]).isNotNull()
     t = records.agg(
