@@ -1,8 +1,6 @@
 """Dashboard jobs: headline figures, rankings and composition for one year.
 
 With no year given, a job reports the latest year present in the summary.
-That year is found inside the plan (an equi-join on a one-row aggregate),
-not by collecting to the driver.
 """
 
 from __future__ import annotations
@@ -12,21 +10,22 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import reports
 from roadflow.plans.models import BOROUGH_TRAFFIC_SUMMARY_SQL, decimal_round_sql, traffic_summary
+from roadflow.session import shared_dir
 
 
-def _year_frame(summary: DataFrame, year: int | None) -> tuple[DataFrame, int | None]:
-    """The summary with ``year`` resolved; None selects the latest year present."""
+def _resolved(summary: DataFrame, year: int | None):
+    """The summary and the year to report; with no year, the latest one present.
+
+    The summary (one row per borough and year) is checkpointed once, so the
+    latest year, a single value, is read from that copy instead of the
+    summary being computed twice.
+    """
     if year is not None:
         return summary, year
-    latest = summary.agg(F.max("year").alias("_latest"))
-    pinned = summary.join(F.broadcast(latest), summary["year"] == latest["_latest"], "inner").drop("_latest")
-    return pinned, None
-
-
-def _resolved(summary: DataFrame, year: int | None):
-    frame, y = _year_frame(summary, year)
-    # With the year pinned by the join, the operators' own year filter is a no-op.
-    return frame, (y if y is not None else F.col("year"))
+    shared_dir(summary.sparkSession)
+    pinned = summary.checkpoint()
+    latest = pinned.agg(F.max("year").alias("y")).first()["y"]
+    return pinned, latest
 
 
 def run_kpi_summary(spark: SparkSession, root: str, year: int | None = None, borough: str | None = None) -> DataFrame:
