@@ -1,4 +1,7 @@
-"""Staging and marts on small hand-built loads with every awkward case spelled out."""
+"""Staging and marts on small hand-built loads with every awkward case spelled out.
+
+All names and values are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ L2 = "LINESTRING (-0.12 51.51, -0.12 51.53)"
 
 
 def areas(spark):
-    rows = [("Camden", 21.8, 51.539, -0.1426), ("City Of London", 2.9, 51.5155, -0.0922)]
+    rows = [("Hartwell", 21.8, 51.539, -0.1426), ("City Of Wexbridge", 2.9, 51.5155, -0.0922)]
     return spark.createDataFrame(rows, tables.TABLE_SCHEMAS["borough_areas"])
 
 
@@ -28,13 +31,13 @@ def count_loads(spark):
         return tuple(r[c] for c in staging.COUNT_LOAD_COLUMNS)
 
     rows = [
-        row("A", 2023, "Camden", 51.5, 10.0, 900.0, T0),  # superseded
-        row("A", 2023, "Camden", 51.5, 100.0, 1000.0, T1),  # newest wins
-        row("B", 2023, "Camden", 51.5, 50.0, 2001.0, T0),  # survives
-        row("B", 2023, "Camden", None, 999.0, 9999.0, T1),  # filtered before ranking
-        row("C", 2023, "Camden", 51.5, None, 3000.0, T0),  # counted, skipped by the cycle mean
-        row("A", 2022, "Camden", 51.5, 0.0, 0.0, T0),  # zero denominator
-        row("D", 2023, "City of London", 51.5, 25.0, 75.0, T0),  # case-insensitive lookup
+        row("A", 2023, "Hartwell", 51.5, 10.0, 900.0, T0),  # superseded
+        row("A", 2023, "Hartwell", 51.5, 100.0, 1000.0, T1),  # newest wins
+        row("B", 2023, "Hartwell", 51.5, 50.0, 2001.0, T0),  # survives
+        row("B", 2023, "Hartwell", None, 999.0, 9999.0, T1),  # filtered before ranking
+        row("C", 2023, "Hartwell", 51.5, None, 3000.0, T0),  # counted, skipped by the cycle mean
+        row("A", 2022, "Hartwell", 51.5, 0.0, 0.0, T0),  # zero denominator
+        row("D", 2023, "City of Wexbridge", 51.5, 25.0, 75.0, T0),  # case-insensitive lookup
         row("E", 2023, "Atlantis", 51.5, None, 10.0, T0),  # no lookup match; NULL sum
         row("F", 2023, None, 51.5, 5.0, 5.0, T0),  # staged, not in the mart
     ]
@@ -43,15 +46,15 @@ def count_loads(spark):
 
 def road_loads(spark):
     rows = [
-        ("r1", None, "A Road", "Camden", 1000.0, L1, "os_open_roads", T0),
-        ("r1", None, "A Road", "Camden", 1500.0, L1, "os_open_roads", T1),
-        ("r2", None, "A Road", "Camden", 680.0, "not wkt", "os_open_roads", T0),
-        ("r3", None, "B Road", "Camden", 0.0, L1, "os_open_roads", T0),
-        ("r4", None, None, "Camden", 500.0, L2, "os_open_roads", T0),
+        ("r1", None, "A Road", "Hartwell", 1000.0, L1, "os_open_roads", T0),
+        ("r1", None, "A Road", "Hartwell", 1500.0, L1, "os_open_roads", T1),
+        ("r2", None, "A Road", "Hartwell", 680.0, "not wkt", "os_open_roads", T0),
+        ("r3", None, "B Road", "Hartwell", 0.0, L1, "os_open_roads", T0),
+        ("r4", None, None, "Hartwell", 500.0, L2, "os_open_roads", T0),
         ("r5", None, "A Road", "Unknown", 250.0, L2, "os_open_roads", T0),
         ("r6", None, "A Road", None, 100.0, L2, "os_open_roads", T0),
-        ("r7", None, "A Road", "Camden", 100.0, None, "os_open_roads", T0),
-        ("r8", None, "B Road", "Camden", None, L1, "os_open_roads", T0),
+        ("r7", None, "A Road", "Hartwell", 100.0, None, "os_open_roads", T0),
+        ("r8", None, "B Road", "Hartwell", None, L1, "os_open_roads", T0),
     ]
     return spark.createDataFrame(rows, tables.TABLE_SCHEMAS["road_loads"])
 
@@ -60,13 +63,13 @@ def test_traffic_summary_cases(spark):
     stg = staging.stg_traffic_counts(count_loads(spark))
     assert stg.count() == 7
     out = {(r.borough, r.year): r for r in marts.borough_traffic_summary(stg, areas(spark)).collect()}
-    assert set(out) == {("Camden", 2023), ("Camden", 2022), ("City of London", 2023), ("Atlantis", 2023)}
-    c = out[("Camden", 2023)]
+    assert set(out) == {("Hartwell", 2023), ("Hartwell", 2022), ("City of Wexbridge", 2023), ("Atlantis", 2023)}
+    c = out[("Hartwell", 2023)]
     assert (c.count_points, c.total_motor_vehicles, c.total_pedal_cycles) == (3, 6001, 150)
     assert (c.avg_motor_vehicles_per_point, c.avg_pedal_cycles_per_point, c.cycle_share_pct) == (2000.3, 75.0, 2.44)
     assert c.latitude == pytest.approx(51.539)
-    assert out[("Camden", 2022)].cycle_share_pct is None
-    assert out[("City of London", 2023)].latitude == pytest.approx(51.5155)
+    assert out[("Hartwell", 2022)].cycle_share_pct is None
+    assert out[("City of Wexbridge", 2023)].latitude == pytest.approx(51.5155)
     a = out[("Atlantis", 2023)]
     assert a.total_pedal_cycles is None and a.avg_pedal_cycles_per_point is None and a.latitude is None
 
@@ -78,16 +81,16 @@ def test_dashboard_cases(spark):
     empty = reports.kpi_summary(summary, 1999).collect()[0]
     assert empty.count_points == 0 and empty.total_motor_vehicles is None and empty.cycle_share_pct is None
     top = reports.top_boroughs(summary, 2023, k=2).collect()
-    assert [(r.rank, r.borough) for r in top] == [(1, "Camden"), (2, "City of London")]
+    assert [(r.rank, r.borough) for r in top] == [(1, "Hartwell"), (2, "City of Wexbridge")]
     leaders = reports.borough_leaders(summary, 2023).collect()
-    assert [r.borough for r in leaders] == ["City of London", "Camden", "Atlantis"]  # NULL share last
+    assert [r.borough for r in leaders] == ["City of Wexbridge", "Hartwell", "Atlantis"]  # NULL share last
     with pytest.raises(ValueError):
         reports.borough_leaders(summary, 2023, metric="total_lgvs")
     page2 = reports.borough_rankings(summary, 2023, page=2, size=2).collect()
     assert [r.position for r in page2] == [3] and page2[0].borough == "Atlantis"
     comp = {r.category: r for r in reports.vehicle_composition(summary, 2023).collect()}
     assert len(comp) == 8 and comp["commercial"].category_kind == "group"
-    assert reports.borough_drilldown(summary, 2023, "Camden").count() == 1
+    assert reports.borough_drilldown(summary, 2023, "Hartwell").count() == 1
 
 
 def test_road_marts_cases(spark):
@@ -98,16 +101,16 @@ def test_road_marts_cases(spark):
     assert rows["r8"].is_zero_length and rows["r3"].is_zero_length and not rows["r1"].is_zero_length
     assert rows["r1"].length_m == 1500.0
     density = {(r.borough, r.road_type): r for r in marts.road_density_by_borough(stg, areas(spark)).collect()}
-    assert set(density) == {("Camden", "A Road"), ("Camden", None)}
-    a = density[("Camden", "A Road")]
+    assert set(density) == {("Hartwell", "A Road"), ("Hartwell", None)}
+    a = density[("Hartwell", "A Road")]
     assert (a.road_count, a.total_length_km, a.road_density_km_per_km2, a.loaded_date) == (2, 2.18, 0.1, dt.date(2024, 1, 2))
-    n = density[("Camden", None)]
+    n = density[("Hartwell", None)]
     assert (n.road_count, n.total_length_km, n.road_density_km_per_km2, n.loaded_date) == (1, 0.5, 0.0229, dt.date(2024, 1, 1))
     net = {r.borough: r for r in marts.borough_network_summary(stg).collect()}
-    assert set(net) == {"Camden", "Unknown"}
-    cam = net["Camden"]
-    assert (cam.road_count, cam.road_type_count, cam.total_road_length_km) == (3, 1, 2.68)
-    assert cam.latitude == pytest.approx(51.53, abs=1e-6) and cam.longitude == pytest.approx(-0.13, abs=1e-6)
+    assert set(net) == {"Hartwell", "Unknown"}
+    home = net["Hartwell"]
+    assert (home.road_count, home.road_type_count, home.total_road_length_km) == (3, 1, 2.68)
+    assert home.latitude == pytest.approx(51.53, abs=1e-6) and home.longitude == pytest.approx(-0.13, abs=1e-6)
     assert net["Unknown"].latitude == pytest.approx(51.52, abs=1e-6)
 
 

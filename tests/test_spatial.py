@@ -162,17 +162,17 @@ def test_normalize_crs_converts_degrees(spark):
 def test_resolve_boundaries_order(spark):
     rows = [
         (1, "boundary_line_ceremonial_counties", "Far County", 27700, "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"),
-        (2, "district_borough_unitary", "CAMDEN", 27700, "POLYGON ((10 10, 20 10, 20 20, 10 20, 10 10))"),
+        (2, "district_borough_unitary", "HARTWELL", 27700, "POLYGON ((10 10, 20 10, 20 20, 10 20, 10 10))"),
         (3, "district_borough_unitary", "Elsewhere", 27700, "POLYGON ((10 10, 20 10, 20 20, 10 20, 10 10))"),
     ]
     b = spark.createDataFrame(rows, tables.TABLE_SCHEMAS["boundaries"])
-    lookup = spark.createDataFrame([("Camden", 1.0, 51.5, -0.1)], tables.TABLE_SCHEMAS["borough_areas"])
+    lookup = spark.createDataFrame([("Hartwell", 1.0, 51.5, -0.1)], tables.TABLE_SCHEMAS["borough_areas"])
     got = spatial.resolve_boundaries(b, lookup, box=(5, 5, 30, 30)).collect()
-    assert [(r.boundary_id, r.borough) for r in got] == [(2, "Camden")]  # the county misses the box
+    assert [(r.boundary_id, r.borough) for r in got] == [(2, "Hartwell")]  # the county misses the box
     with pytest.raises(ValueError, match="no boundary layer"):
         spatial.resolve_boundaries(b.filter("boundary_id = 1"), lookup, box=(5, 5, 30, 30))
     named = spatial.filter_named_areas(b, lookup).collect()
-    assert [(r.boundary_id, r.name, r.borough) for r in named] == [(2, "CAMDEN", "Camden")]
+    assert [(r.boundary_id, r.name, r.borough) for r in named] == [(2, "HARTWELL", "Hartwell")]
 
 
 def test_points_within_areas_brute_force(spark):
