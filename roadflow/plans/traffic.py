@@ -102,9 +102,15 @@ def run_source_fallback(spark: SparkSession, root: str, years=DEFAULT_FALLBACK_Y
     )
 
 
-def run_traffic_files_to_summary(spark: SparkSession, root: str, region: str = counts.DEFAULT_REGION) -> DataFrame:
-    """Pages to raw table, staged view, and the borough traffic summary mart, in one run."""
-    out_dir = new_run_dir(spark, "traffic-files")
+def run_traffic_files_to_summary(
+    spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME, region: str = counts.DEFAULT_REGION
+) -> DataFrame:
+    """Pages to raw table, staged view, and the borough traffic summary mart, in one run.
+
+    Rows carry each fetch run's own load stamp; ``loaded_at`` only labels the
+    folder the run's tables are written to.
+    """
+    out_dir = new_run_dir(spark, f"traffic-files-{loaded_at.strftime('%Y%m%dT%H%M%S')}")
     raw, _ = write_raw_traffic(counts.ingest_traffic(tables.count_pages(spark, root), region), out_dir)
     staged = sinks.publish_view(staging.stg_traffic_counts(raw), "stg_traffic_counts")
     summary = marts.borough_traffic_summary(staged, tables.borough_areas(spark, root))
