@@ -49,19 +49,49 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def checks_by_key(df: DataFrame, table_name: str, key: str, not_null: list[str]) -> DataFrame:
+    """The uniqueness check on ``key`` and the not-null checks of ``not_null`` in one grouped pass.
+
+    Rows are counted per key (partially aggregated before the shuffle, so a
+    hot key costs one row per map task); the not-null counts are summed from
+    the same per-key counts.  Output: (table_name, column_name, check_name,
+    failures, passed).
+    """
+    k = F.col(key)
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(not_null)],
+    )
+    totals = per_key.agg(
+        F.count_if(k.isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("_dups"),
+        *[F.coalesce(F.sum(f"_null{i}"), F.lit(0)).cast("bigint").alias(f"_null{i}") for i in range(len(not_null))],
+    )
+    entries = [F.struct(F.lit(key).alias("column_name"), F.lit("unique").alias("check_name"), F.col("_dups").alias("failures"))]
+    entries += [
+        F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"), F.col(f"_null{i}").alias("failures"))
+        for i, c in enumerate(not_null)
+    ]
+    return totals.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*entries))).withColumn(
+        "passed", F.col("failures") == 0
+    )
+
+
 def quality_report(tables: dict[str, DataFrame], not_null: dict[str, list[str]], unique: list[tuple[str, str]]) -> DataFrame:
-    """Every declared check as (table_name, column_name, check_name, failures, passed)."""
+    """Every declared check as (table_name, column_name, check_name, failures, passed).
+
+    A table with a uniqueness check gets all its checks from one grouped
+    pass; other tables get one aggregate pass for their not-null checks.
+    """
+    keyed = dict(unique)
     frames = []
+    for table, col in unique:
+        frames.append(checks_by_key(tables[table], table, col, not_null.get(table, [])))
     for table, cols in not_null.items():
+        if table in keyed:
+            continue
         frames.append(
             check_not_null(tables[table], table, cols).select(
                 "table_name", "column_name", F.lit("not_null").alias("check_name"), "failures", "passed"
             )
         )
-    for table, col in unique:
-        frames.append(
-            check_unique(tables[table], table, col).select(
-                "table_name", "column_name", F.lit("unique").alias("check_name"), "failures", "passed"
-            )
-        )
-    return union_all(frames)
+    return union_all(frames).select("table_name", "column_name", "check_name", "failures", "passed")
