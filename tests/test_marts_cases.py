@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 
 from roadflow.operators import marts, quality, reports, staging
+from roadflow.schemas import TRAFFIC_SUMMARY_COLUMNS
 from roadflow.sources import tables
 
 T0 = dt.datetime(2024, 1, 1)
@@ -120,3 +121,20 @@ def test_checks_report_failures(spark):
     assert nn["geometry"].failures == 1 and not nn["geometry"].passed and nn["road_id"].passed
     uq = quality.check_unique(loads, "road_loads", "road_id").collect()[0]
     assert (uq.failures, uq.duplicate_rows, uq.passed) == (1, 2, False)
+
+
+def test_rankings_nulls_last_both_ways(spark):
+    def row(name, share):
+        r = dict.fromkeys(TRAFFIC_SUMMARY_COLUMNS)
+        r.update(borough=name, year=2024, count_points=1, cycle_share_pct=share)
+        return tuple(r[c] for c in TRAFFIC_SUMMARY_COLUMNS)
+
+    schema = ", ".join(
+        f"{c} {'string' if c == 'borough' else 'double' if c.startswith(('avg', 'cycle', 'lat', 'lon')) else 'bigint'}"
+        for c in TRAFFIC_SUMMARY_COLUMNS
+    )
+    summary = spark.createDataFrame([row("b", 2.0), row("a", None), row("c", 1.0), row("d", 2.0)], schema)
+    up = [r.borough for r in reports.borough_rankings(summary, 2024, by="cycle_share_pct", ascending=True).collect()]
+    down = [r.borough for r in reports.borough_rankings(summary, 2024, by="cycle_share_pct").collect()]
+    assert up == ["c", "b", "d", "a"] and down == ["b", "d", "c", "a"]
+    assert reports.borough_rankings(summary, 2024, page=3, size=2).count() == 0
