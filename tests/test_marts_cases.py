@@ -138,3 +138,14 @@ def test_rankings_nulls_last_both_ways(spark):
     down = [r.borough for r in reports.borough_rankings(summary, 2024, by="cycle_share_pct").collect()]
     assert up == ["c", "b", "d", "a"] and down == ["b", "d", "c", "a"]
     assert reports.borough_rankings(summary, 2024, page=3, size=2).count() == 0
+
+
+def test_composition_and_borough_kpi(spark):
+    summary = marts.borough_traffic_summary(staging.stg_traffic_counts(count_loads(spark)), areas(spark))
+    comp = {r.category: r for r in reports.vehicle_composition(summary, 2023).collect()}
+    types = [r for r in comp.values() if r.category_kind == "type"]
+    total = sum(r.total for r in types)
+    assert total > 0 and abs(sum(r.pct for r in types) - 100.0) < 0.05
+    assert comp["active"].total == comp["pedal_cycles"].total + comp["buses_and_coaches"].total
+    one = reports.kpi_summary(summary, 2023, "Hartwell").collect()[0]
+    assert (one.count_points, one.total_motor_vehicles, one.cycle_share_pct) == (3, 6001, 2.44)
