@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import credentials, packing, quality_rules, repeated_lines
+from roadflow.llm import (
+    benchmark_overlap,
+    credentials,
+    html_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    repeated_lines,
+    repeated_passages,
+)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -50,3 +60,30 @@ def span_summary(found: DataFrame, kinds: list[str]) -> DataFrame:
 def run_credential_search(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document."""
     return span_summary(credentials.find_credentials(read(spark, root, "documents")), list(credentials.CERTAIN))
+
+
+def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read(spark, root, "documents"))
+
+
+def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from each document as repeats of earlier passages, and a digest of the rest."""
+    kept = repeated_passages.drop_repeated_passages(read(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return benchmark_overlap.find_benchmark_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def run_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    text = html_text.extract_main_text(read(spark, root, "pages")).select("page_id", "url", "text")
+    return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def run_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return span_summary(personal_data.find_personal_data(read(spark, root, "documents")), list(personal_data.RULES))
