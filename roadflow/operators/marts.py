@@ -75,8 +75,18 @@ def usable_roads(stg: DataFrame, exclude=()) -> DataFrame:
     return stg.filter(cond)
 
 
+def exact_metres(col: str = "length_m"):
+    """A length as a decimal number of metres, whose sums don't depend on the order of rows."""
+    return F.col(col).cast("decimal(20,6)")
+
+
+def kilometres(total_metres):
+    """A decimal sum of metres as kilometres, rounded half away from zero to 3 decimals."""
+    return F.round(total_metres / F.lit(1000), 3).cast("double")
+
+
 def road_length_km(col: str = "length_m"):
-    return F.round(F.sum(col) / 1000.0, 3)
+    return kilometres(F.sum(exact_metres(col)))
 
 
 def utc_date(ts):

@@ -146,7 +146,7 @@ def _chained_line(parts: Column, order: Column) -> Column:
         lambda k, i: F.slice(
             F.when(k > 0, F.element_at(parts, k)).otherwise(F.reverse(F.element_at(parts, -k))),
             F.when(i == 0, F.lit(1)).otherwise(F.lit(2)),
-            1 << 20,
+            F.greatest(F.size(F.element_at(parts, F.abs(k))), F.lit(1)),
         ),
     )
     return F.flatten(walked)

@@ -91,7 +91,7 @@ def source_fallback(
     return out
 
 
-def run_source_fallback(spark: SparkSession, root: str, years=DEFAULT_FALLBACK_YEARS, fallback: bool = True) -> DataFrame:
+def run_source_fallback(spark: SparkSession, root: str, years=DEFAULT_FALLBACK_YEARS, fallback: bool = False) -> DataFrame:
     return source_fallback(
         spark,
         tables.count_pages(spark, root),

@@ -177,14 +177,14 @@ def density_deltas(rows: DataFrame) -> DataFrame:
     s = F.col("_sign")
     usable = marts.usable_roads(rows, exclude=("Unknown",))
     return usable.groupBy("borough", "road_type", "loaded_at").agg(
-        F.sum(s).cast("bigint").alias("n"), F.sum(F.col("length_m") * s).alias("s_len")
+        F.sum(s).cast("bigint").alias("n"), F.sum(marts.exact_metres() * s).alias("s_len")
     )
 
 
 def density_from_state(state: DataFrame, areas: DataFrame) -> DataFrame:
     grouped = state.groupBy("borough", "road_type").agg(
         F.sum("n").cast("bigint").alias("road_count"),
-        F.round(F.sum("s_len") / 1000.0, 3).alias("total_length_km"),
+        marts.kilometres(F.sum("s_len")).alias("total_length_km"),
         marts.utc_date(F.max("loaded_at")).alias("loaded_date"),
     )
     joined = marts.with_lookup(grouped, areas, ["area_km2", "latitude", "longitude"])
@@ -198,7 +198,7 @@ def network_deltas(rows: DataFrame) -> DataFrame:
     usable = marts.usable_roads(rows)
     return usable.groupBy("borough", "road_type").agg(
         F.sum(s).cast("bigint").alias("n"),
-        F.sum(F.col("length_m") * s).alias("s_len"),
+        F.sum(marts.exact_metres() * s).alias("s_len"),
         F.sum(F.col("latitude") * s).alias("s_lat"),
         F.sum(F.when(F.col("latitude").isNotNull(), s).otherwise(0)).cast("bigint").alias("c_lat"),
         F.sum(F.col("longitude") * s).alias("s_lon"),
@@ -210,7 +210,7 @@ def network_from_state(state: DataFrame) -> DataFrame:
     grouped = state.groupBy("borough").agg(
         F.sum("n").cast("bigint").alias("road_count"),
         F.count_distinct("road_type").cast("bigint").alias("road_type_count"),
-        F.round(F.sum("s_len") / 1000.0, 3).alias("total_road_length_km"),
+        marts.kilometres(F.sum("s_len")).alias("total_road_length_km"),
         F.try_divide(F.sum("s_lat"), F.nullif(F.sum("c_lat"), F.lit(0)).cast("double")).alias("latitude"),
         F.try_divide(F.sum("s_lon"), F.nullif(F.sum("c_lon"), F.lit(0)).cast("double")).alias("longitude"),
     )
