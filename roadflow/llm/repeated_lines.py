@@ -17,26 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.hash_filters import has, hash_filters
 from roadflow.llm.storage import saved, with_python_workers
-from roadflow.llm.textbytes import WHITE_SPACE, lines_of, mix, text_batches
+from roadflow.llm.textbytes import WHITE_SPACE, lines_of, text_batches
 
 MIN_CHARS = 10
-SLICES = 1024
-SLICE_BITS = 1 << 18
-PROBES = 3
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    """The ``PROBES`` places of each hash in its slice of a filter."""
-    return np.stack([mix(hashes + np.uint64(i + 1)) % np.uint64(SLICE_BITS) for i in range(PROBES)])
-
-
-def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return bits[places].all(axis=0)
-
-
-def _line_hashes(texts: pa.Array, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each group of texts, the row and hash of its long enough lines, once for each text."""
+def _line_hashes(texts: pa.Array, min_chars: int) -> Iterator[np.ndarray]:
+    """For each group of texts, the hashes of its long enough lines, once for each text."""
     for batch in text_batches(texts):
         lines = lines_of(batch)
         long = lines.chars >= min_chars
@@ -46,45 +35,7 @@ def _line_hashes(texts: pa.Array, min_chars: int) -> Iterator[tuple[np.ndarray,
         rows, hashes = rows[order], hashes[order]
         new = np.ones(len(rows), dtype=bool)
         new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-        yield rows[new] + batch.first_row, hashes[new]
-
-
-def seen_twice(docs: DataFrame, min_chars: int = MIN_CHARS) -> np.ndarray:
-    """The filter of line hashes that occur in two documents or more, as packed bits by slice.
-
-    Its size is ``SLICES * SLICE_BITS`` bits, 32 MB, whatever the size of ``docs``.
-    """
-
-    def hashes_by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [h for b in batches for _, h in _line_hashes(b.column(0), min_chars)]
-        hashes, times = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
-        hashes = np.sort(np.concatenate([hashes, hashes[times > 1]]))  # a hash of two texts of this task goes out twice
-        part = (hashes >> np.uint64(54)).astype(np.int32)
-        slices, starts = np.unique(part, return_index=True)
-        packed = [x.tobytes() for x in np.split(hashes, starts[1:])] if len(slices) else []
-        yield pa.RecordBatch.from_arrays([pa.array(slices), pa.array(packed, pa.binary())], names=["slice", "hashes"])
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if part not in filters:
-                    filters[part] = (np.zeros(SLICE_BITS, dtype=bool), np.zeros(SLICE_BITS, dtype=bool))
-                once, twice = filters[part]
-                hashes = np.frombuffer(packed, dtype=np.uint64)
-                again = np.zeros(len(hashes), dtype=bool)
-                again[1:] = hashes[1:] == hashes[:-1]
-                places = _bits(hashes)
-                twice[places[:, again | _has(once, places)]] = True
-                once[places] = True
-        bits = [np.packbits(twice).tobytes() for _, twice in filters.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(filters), pa.int32()), pa.array(bits, pa.binary())], names=["slice", "bits"])
-
-    hashed = docs.select(F.col("text").cast("string")).mapInArrow(hashes_by_slice, "slice int, hashes binary")
-    out = np.zeros((SLICES, SLICE_BITS // 8), dtype=np.uint8)
-    for row in hashed.repartition("slice").mapInArrow(fill, "slice int, bits binary").toLocalIterator():
-        out[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return out
+        yield hashes[new]
 
 
 def _digest(line: bytes) -> bytes:
@@ -102,7 +53,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """
     spark = docs.sparkSession
     with_python_workers(spark)
-    repeated = spark.sparkContext.broadcast(seen_twice(docs.where("doc_id is not null"), min_chars))
+    filters = hash_filters(docs.where("doc_id is not null"), lambda texts: _line_hashes(texts, min_chars))
+    repeated = spark.sparkContext.broadcast(filters.twice)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,9 +64,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
                 lines = lines_of(group)
                 long = np.flatnonzero(lines.chars >= min_chars)
                 hashes = group.slice_hashes(lines.key_starts[long], lines.key_ends[long], fold_case=True)
-                places, part = _bits(hashes), hashes >> np.uint64(54)
-                known = repeated.value[part, places >> np.uint64(3)] >> (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8) & 1
-                hits = long[known.all(axis=0)]
+                hits = long[has(repeated.value, hashes)]
                 text = group.data.tobytes() if len(hits) else b""
                 found = {
                     (int(row), _digest(text[start:end]))

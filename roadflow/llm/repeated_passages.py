@@ -1,9 +1,17 @@
 """Removal of passages that repeat across a corpus, exact to the word.
 
-A window of 20 words that also starts earlier in the corpus is a repeat, and every word in such
-a window goes, so overlapping windows merge into maximal repeats.  Windows are compared by their
-hashes, which travel in compressed blocks rather than as rows: the index is then little larger
-than the compressed texts.  A window that occurs often within one task leaves it only once.
+Every text is cut into blocks of ten words, side by side, and an index holds the blocks of the
+whole corpus.  All runs of ten words, at every word, are then looked up in it.  A passage of 20
+words always covers a whole block, so wherever one repeats, a run hits a block from another place.
+
+Each hit is extended to all windows of 20 words around it.  A window that also starts earlier in
+the corpus is a repeat, and every word in such a window goes, so overlapping windows merge into
+maximal repeats.  Only windows around hits are compared across the corpus.  They travel as
+hashes in compressed blocks rather than as rows, and one that occurs often within one task
+leaves it only once.
+
+The index is a pair of filters of fixed size.  A corpus too large for them sends more windows to
+the comparison, with the same result.
 """
 
 from __future__ import annotations
@@ -17,8 +25,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.hash_filters import Filters, has, hash_filters
 from roadflow.llm.storage import with_python_workers
-from roadflow.llm.textbytes import mix, text_batches, whole_windows, windows
+from roadflow.llm.textbytes import TextBatch, mix, text_batches, whole_windows, windows
 
 WINDOW_WORDS = 20
 BUCKET_BYTES = 8 << 20
@@ -63,6 +72,29 @@ def _part_of(docs: np.ndarray, parts: int) -> np.ndarray:
     return (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
+def _starts_block(group: TextBatch, size: int) -> np.ndarray:
+    """Whether a block of ``size`` words starts at each word from which a run of that length exists."""
+    n = max(0, len(group.starts) - size + 1)
+    at = np.arange(n) - group.first_word[group.word_row()[:n]]
+    return at % size == 0
+
+
+def _block_hashes(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    for group in text_batches(texts):
+        yield windows(group.word_hashes(), size)[_starts_block(group, size) & whole_windows(group, size)]
+
+
+def _around_hits(group: TextBatch, words: np.ndarray, index: Filters, size: int, window: int) -> np.ndarray:
+    """Whether the window from each word on covers a run that is a block at another place."""
+    runs, block = windows(words, size), _starts_block(group, size)
+    hits = np.zeros(len(runs), dtype=bool)
+    hits[block] = has(index.twice, runs[block])  # a block always finds itself once
+    hits[~block] = has(index.once, runs[~block])
+    before = np.concatenate([[0], np.cumsum(hits)])
+    n = max(0, len(words) - window + 1)
+    return before[window - size + 1 :][:n] > before[:n]
+
+
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``text``, ``n_words`` and ``n_removed`` for each row of ``docs``.
 
@@ -75,6 +107,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = max(MIN_BUCKETS, size // BUCKET_BYTES)
+    block = (window + 1) // 2  # the longest block that every window covers whole, wherever it starts
+    named = docs.where("doc_id is not null")
+    index = docs.sparkSession.sparkContext.broadcast(hash_filters(named, lambda texts: _block_hashes(texts, block)))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of windows by hash, and blocks of windows already known to be later ones."""
@@ -92,11 +127,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
         for batch in batches:
             ids = np.asarray(batch.column(0))
             for group in text_batches(batch.column(1)):
-                keep = np.flatnonzero(whole_windows(group, window))
+                words = group.word_hashes()
+                keep = np.flatnonzero(whole_windows(group, window) & _around_hits(group, words, index.value, block, window))
                 if len(keep):
                     row = group.word_row()[keep]
                     at = keep - group.first_word[row]
-                    held.append((windows(group.word_hashes(), window)[keep], ids[group.first_row + row], at))
+                    held.append((windows(words, window)[keep], ids[group.first_row + row], at))
                     n_held += len(keep)
                 if n_held > WINDOWS_AT_ONCE:
                     yield flush()
@@ -137,7 +173,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
             n_removed.append(len(words) - len(left))
         return pa.table({"doc_id": texts["doc_id"], "text": pa.array(kept, pa.string()), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())})
 
-    found = docs.where("doc_id is not null").mapInArrow(places, "bucket long, part long, block binary")
+    found = named.mapInArrow(places, "bucket long, part long, block binary")
     later = found.groupBy("bucket").applyInArrow(later_places, "part long, block binary")
 
     @F.arrow_udf("bigint")

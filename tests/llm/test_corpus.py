@@ -90,6 +90,19 @@ def test_repeated_passages(docs):
     assert got[10].text == "é" and got[10].n_removed == 39
 
 
+def test_passages_are_found_wherever_they_start(spark):
+    """Repeats of 20 to 41 words at every distance from the texts' beginnings, and one word too short to count."""
+    shared = [f"s{i}" for i in range(41)]
+    texts = [(0, " ".join(["a", "b", "c", *shared]))]
+    for i in range(1, 23):
+        lead = [f"x{i}.{k}" for k in range(i)]
+        texts.append((i, " ".join([*lead, *shared[i - 1 : i + 19 if i < 22 else 40], f"y{i}"])))
+    texts.append((30, " ".join(["z", *texts[5][1].split()[:19], "z"])))
+    texts.append((31, " ".join(2 * [f"own{k}" for k in range(23)])))
+    got = {r.doc_id: r.n_removed for r in repeated_passages.drop_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == {0: 0, **{i: 20 for i in range(1, 22)}, 22: 0, 30: 0, 31: 23}
+
+
 def test_shared_lines(docs):
     got = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(docs).collect()}
     assert got[3].text == TEXTS[2][1]
