@@ -49,7 +49,7 @@ class WordEncoder:
         """The ids of each whole text, without special tokens added around it."""
         split = [text.encode("utf-8", "surrogatepass").split() for text in texts]
         words = set().union(*split)
-        new = words - self.ids.keys()
+        new = words.difference(self.ids)  # unlike "-" with a view of the keys, this doesn't walk all of them
         if len(self.ids) + len(new) > CACHED_WORDS:
             self.ids, self.runs, new = {}, {}, words
         self._learn(new)
@@ -68,7 +68,7 @@ class WordEncoder:
         runs = {run for run in letters if run not in self.runs}
         plain = [r for r in runs if r.isalpha() and r == r.lower() and unicodedata.is_normalized("NFC", r)]
         self._encode_letters(plain)
-        for run in runs.difference(plain) | {",", "."} - self.runs.keys():
+        for run in runs.difference(plain) | {",", "."}.difference(self.runs):
             code = self.tokenizer.encode(run, add_special_tokens=False)
             self.runs[run] = np.array(code.ids, dtype="<u4").tobytes()
         self.runs[""] = b""
