@@ -17,16 +17,24 @@ from pyspark.sql import functions as F
 from roadflow.llm.storage import with_python_workers
 from roadflow.llm.tokens import WordEncoder, encoder
 
-SEGMENT = re.compile(r"(?:[^\x20\x09-\x0D]*[\x20\x09-\x0D]+){64}")
+SEGMENT_CHARS = 400
+SPACE = re.compile(r"[\x20\x09-\x0D]+")
+
+
+def _segments(text: str) -> list[str]:
+    """``text`` cut after the first white space that follows each ``SEGMENT_CHARS`` characters."""
+    cuts = [0]
+    while space := SPACE.search(text, cuts[-1] + SEGMENT_CHARS):
+        cuts.append(space.end())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
 class SegmentTree:
     """A text in segments that end after white space, with sums of their characters and tokens."""
 
     def __init__(self, text: str, words: WordEncoder):
-        cuts = [0, *(m.end() for m in SEGMENT.finditer(text)), len(text)]
         self.words = words
-        self.texts = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        self.texts = _segments(text)
         self.size = 1 << max(0, len(self.texts) - 1).bit_length()
         self.sums = np.zeros((2 * self.size, 2), dtype=np.int64)
         for i, ids in enumerate(words.texts_ids(self.texts)):
