@@ -76,7 +76,8 @@ def hash_filters(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterable[np.nd
 
     hashed = docs.select(F.col("text").cast("string")).mapInArrow(by_slice, "slice int, hashes binary")
     out = Filters(*(np.zeros((SLICES, SLICE_BITS // 8), dtype=np.uint8) for _ in range(2)))
-    for row in hashed.repartition("slice").mapInArrow(fill, "slice int, once binary, twice binary").toLocalIterator():
+    filled = hashed.repartition("slice").mapInArrow(fill, "slice int, once binary, twice binary")
+    for row in filled.collect():  # ``SLICES`` rows of 64 KB; one at a time would be a job for each partition
         for name in out._fields:
             getattr(out, name)[row["slice"]] = np.frombuffer(row[name], dtype=np.uint8)
     return out

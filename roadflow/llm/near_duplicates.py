@@ -109,7 +109,7 @@ def _measure(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     measured = saved(docs.mapInArrow(measure, schema), "shingle-sets")
     cells = np.zeros((CELL_SLICES, CELLS // CELL_SLICES), dtype=np.int64)
     by_part = measured.where("part is not null").select("part", "cells").repartition("part")
-    for row in by_part.mapInArrow(add, "part int, cells binary").toLocalIterator():
+    for row in by_part.mapInArrow(add, "part int, cells binary").collect():  # ``CELL_SLICES`` rows of 32 KB
         cells[row["part"]] = np.frombuffer(row["cells"], dtype=np.int64)
     return measured.where("part is null").select("doc_id", "set_id", "n"), cells.ravel()
 
@@ -171,7 +171,7 @@ def _texts_of(docs: DataFrame, set_ids: DataFrame) -> DataFrame:
 
     wanted = np.zeros((64, FILTER_BITS // 512), dtype=np.uint8)
     by_part = set_ids.distinct().repartition(F.shiftrightunsigned("set_id", 58)).mapInArrow(bits, "part int, bits binary")
-    for row in by_part.toLocalIterator():
+    for row in by_part.collect():  # 64 rows of 128 KB
         wanted[row["part"]] |= np.frombuffer(row["bits"], dtype=np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
