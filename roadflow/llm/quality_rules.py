@@ -180,13 +180,11 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     is too short for its histogram to mean anything or where no language has a reference.  A null
     text counts as empty and fails; repeated rows get the same verdict; an empty table stays empty.
 
-    Without ``text`` among ``carry``, the measures are written once and serve both steps; with
-    it, the texts are read twice instead of being copied.
+    The measures are written once, with the columns ``carry``, and serve both steps.  A filter on
+    the verdict would otherwise be pushed below them and measure each text several times.
     """
     carry = docs.columns if carry is None else carry
-    df = _measured(docs, carry)
-    if "text" not in carry:
-        df = saved(df, "quality-measures")
+    df = saved(_measured(docs, carry), "quality-measures")
     references = _language_references(df)
     class_distance, word_distance = F.lit(None).cast("double"), F.lit(None).cast("double")
     if references:
