@@ -20,7 +20,7 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\v\f\r"
 BASE = 0x9E3779B97F4A7C15 | 1
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
@@ -71,7 +71,7 @@ class TextBatch:
     def slice_hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
         """The hash of each slice of bytes; equal slices have equal hashes wherever they stand."""
         n = len(self.data)
-        size = 1 << max(20, n.bit_length())
+        size = 1 << max(19, n.bit_length())
         running = np.zeros(n + 1, dtype=np.uint64)
         terms = _byte_values(fold_case)[self.data]
         terms *= _powers(BASE, size)[:n]

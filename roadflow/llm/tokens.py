@@ -43,7 +43,6 @@ class WordEncoder:
         }
         self.letters_only = Tokenizer.from_str(json.dumps(setup))
         self.ids: dict[bytes, bytes] = {}
-        self.runs: dict[str, bytes] = {}
 
     def texts_ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text, without special tokens added around it."""
@@ -51,7 +50,7 @@ class WordEncoder:
         words = set().union(*split)
         new = words.difference(self.ids)  # unlike "-" with a view of the keys, this doesn't walk all of them
         if len(self.ids) + len(new) > CACHED_WORDS:
-            self.ids, self.runs, new = {}, {}, words
+            self.ids, new = {}, words
         self._learn(new)
         known = self.ids
         return [b"".join([known[w] for w in some]) for some in split]
@@ -65,15 +64,14 @@ class WordEncoder:
             lower = _plain_letters(text[: len(text) - len(mark)])
             letters.append(lower or text)
             marks.append(mark if lower else "")
-        runs = {run for run in letters if run not in self.runs}
+        runs = {run for run in letters if run.encode() not in self.ids}
         plain = [r for r in runs if r.isalpha() and r == r.lower() and unicodedata.is_normalized("NFC", r)]
         self._encode_letters(plain)
-        for run in runs.difference(plain) | {",", "."}.difference(self.runs):
+        for run in runs.difference(plain) | {m for m in ",." if m.encode() not in self.ids}:
             code = self.tokenizer.encode(run, add_special_tokens=False)
-            self.runs[run] = np.array(code.ids, dtype="<u4").tobytes()
-        self.runs[""] = b""
+            self.ids[run.encode()] = np.array(code.ids, dtype="<u4").tobytes()
         for word, run, mark in zip(words, letters, marks):
-            self.ids[word] = self.runs[run] + self.runs[mark]
+            self.ids[word] = self.ids[run.encode()] + (self.ids[mark.encode()] if mark else b"")
 
     def _encode_letters(self, runs: list[str]) -> None:
         for i in range(0, len(runs), ENCODE_AT_ONCE):
@@ -82,7 +80,7 @@ class WordEncoder:
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             packed, start = ids.tobytes(), 0
             for run, end in zip(some, ends, strict=True):
-                self.runs[run] = packed[start:end]
+                self.ids[run.encode()] = packed[start:end]
                 start = end
 
 
