@@ -47,6 +47,20 @@ def test_join_within_cases(spark):
     assert got == want
 
 
+def test_link_along_an_oblique_border():
+    """A link that follows a triangle's edge and then turns inwards lies within; the edge alone does not."""
+    rng = np.random.default_rng(11)
+    for _ in range(200):
+        corners = rng.uniform(500000, 560000, (3, 2)).round(1)
+        inner = corners.mean(axis=0)
+        outer = 2 * corners[1] - inner
+        ring = [(np.append(corners[:, 0], corners[0, 0]), np.append(corners[:, 1], corners[0, 1]))]
+        line = lambda *points: [tuple(np.array(points).T)]
+        assert planar.line_within(line(corners[0], corners[1], inner), ring)
+        assert not planar.line_within(line(corners[0], corners[1]), ring)
+        assert not planar.line_within(line(corners[0], corners[1], outer), ring)
+
+
 def test_join_within_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = []
