@@ -7,6 +7,7 @@ wrong language label does no harm.  No text is shuffled.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,8 @@ WINDOW = 8
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 60
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.45
+# Share of the distance that a text without any common word has to the nearest reference.
+MAX_WORD_DISTANCE_SHARE = 0.85
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -171,6 +173,18 @@ def _distance(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
+def _max_word_distance(references: list[list[float]]) -> float:
+    """The limit for common words: below the distance of a text without any, whatever its language."""
+
+    def without_common(reference: list[float]) -> float:
+        # Only the last share, of all other words, is held by both; the others count in full.
+        rest = reference[-1]
+        middle = (1 + rest) / 2
+        return math.sqrt(max(0.0, (1 - rest - math.log2(middle) + (rest * math.log2(rest / middle) if rest > 0 else 0.0)) / 2))
+
+    return MAX_WORD_DISTANCE_SHARE * min(map(without_common, references))
+
+
 def judge_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """The columns ``carry`` of ``docs``, all by default, and a struct ``quality`` with the verdict.
 
@@ -187,7 +201,9 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     df = saved(_measured(docs, carry), "quality-measures")
     references = _language_references(df)
     class_distance, word_distance = F.lit(None).cast("double"), F.lit(None).cast("double")
+    max_word_distance = 0.0
     if references:
+        max_word_distance = _max_word_distance([common for _, _, common in references])
         order = list(COMMON_WORDS)
         by_class = lambda shares: F.array_min(F.array(*[_distance(shares, classes) for _, classes, _ in references]))
 
@@ -199,7 +215,7 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
         word_distance = F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, by_word)
     df = df.withColumns({"class_distance": class_distance, "word_distance": word_distance})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    odd = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
+    odd = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
     df = df.withColumns({"base_failed": failed, "kept": ~failed & ~odd})
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed", "kept"]
     columns = [F.col(f"doc.`{c}`") for c in carry if c != "quality"]

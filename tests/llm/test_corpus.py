@@ -119,6 +119,17 @@ def test_quality_rules(docs):
     assert got[10].n_repeat_words == 40
 
 
+def test_text_without_common_words_is_rejected(spark):
+    """A made-up word list of the same letters as the prose around it, which has a common word in every seventh place."""
+    common = quality_rules.COMMON_WORDS["en"]
+    plain = lambda k, n: "".join(chr(97 + (140 * k + n + 1) * 7919 // 26**i % 26) for i in range(5))
+    prose_of = lambda k: " ".join(common[n // 7 % 10] if n % 7 == 0 else plain(k, n) for n in range(140))
+    texts = [(k, prose_of(k), "en") for k in range(20)] + [(20, " ".join(plain(20, n) for n in range(140)), "en")]
+    got = {r.doc_id: r.quality for r in quality_rules.judge_documents(spark.createDataFrame(texts, "doc_id long, text string, lang string")).collect()}
+    assert not got[20].base_failed and got[20].class_distance < quality_rules.MAX_CLASS_DISTANCE
+    assert [i for i, q in got.items() if not q.kept] == [20]
+
+
 def test_benchmark_items(spark, docs):
     items = spark.createDataFrame([(1, prose(10, 20)), (2, prose(9000, 20)), (3, "TOO short"), (4, None), (5, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in benchmark_overlap.find_benchmark_items(docs, items).collect()}
