@@ -25,6 +25,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def load_landed(spark: SparkSession, reader, root: str, name: str) -> DataFrame:
+    """Load the files of table ``name`` under ``root`` with ``reader``, a batch or a stream reader.
+
+    A table that is a folder is read from that folder.  Otherwise its files lie in ``root``
+    itself, where more may land, and their names start with the table's.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+
+
 def count_loads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "count_loads")
 

@@ -27,6 +27,7 @@ from roadflow.operators import counts
 from roadflow.schemas import COUNT_LOAD_COLUMNS, COUNT_PAGE_SCHEMA
 from roadflow.session import shared_dir, ship_package
 from roadflow.sources import pages as page_source
+from roadflow.sources import tables
 
 STATE_SCHEMA = T.StructType(
     [
@@ -99,10 +100,10 @@ def completed_runs(stream: DataFrame) -> DataFrame:
 
 
 def read_pages_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(COUNT_PAGE_SCHEMA).option("pathGlobFilter", "count_pages*.parquet")
+    reader = spark.readStream.schema(COUNT_PAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return tables.load_landed(spark, reader, folder, "count_pages")
 
 
 def run_pages_stream(
@@ -121,7 +122,7 @@ def run_pages_stream(
         shared_dir(session)
         runs = done_runs.checkpoint()
         if not runs.isEmpty():
-            landed = session.read.schema(COUNT_PAGE_SCHEMA).option("pathGlobFilter", "count_pages*.parquet").parquet(source_folder)
+            landed = tables.load_landed(session, session.read.schema(COUNT_PAGE_SCHEMA), source_folder, "count_pages")
             pages = landed.join(F.broadcast(runs), "run_id", "left_semi")
             rows = counts.ingest_traffic(pages, region)
             rows.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")

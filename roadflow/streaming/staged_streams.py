@@ -25,6 +25,7 @@ from roadflow.operators import marts
 from roadflow.schemas import NETWORK_SUMMARY_COLUMNS, ROAD_DENSITY_COLUMNS, TABLE_SCHEMAS, TRAFFIC_SUMMARY_COLUMNS
 from roadflow.session import shared_dir
 from roadflow.sinks import has_partitions, table_written
+from roadflow.sources import tables
 from roadflow.streaming import upsert
 from roadflow.streaming.upsert import StagedKind
 
@@ -49,10 +50,10 @@ def stream_winners(stream: DataFrame, kind: StagedKind) -> DataFrame:
 
 def read_loads_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files of one loads table under ``folder``, read as a stream."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return tables.load_landed(spark, reader, folder, table)
 
 
 def _old_rows(spark: SparkSession, staged_path: str, changed: DataFrame, kind: StagedKind, buckets: int) -> DataFrame:
