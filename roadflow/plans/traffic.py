@@ -23,6 +23,15 @@ DEFAULT_LOAD_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_FALLBACK_YEARS = (2021, 2022, 2023, 2024, 2025)
 
 
+def run_scan_paged_api(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed fetch of every run, rate-limit answers included.
+
+    Rows are partitioned by run and page, and the answers to a page lie together in fetch order.
+    """
+    pages = tables.count_pages(spark, root).repartition("run_id", "page")
+    return pages.sortWithinPartitions("run_id", "page", "fetched_at", "fetch_id")
+
+
 def run_scan_paged_json(spark: SparkSession, root: str) -> DataFrame:
     """One row per record of every page each fetch run reads."""
     return page_source.scan_paged_json(tables.count_pages(spark, root))

@@ -9,8 +9,10 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.operators import counts
+from roadflow.plans import traffic
 from roadflow.sources import pages as page_source
 from roadflow.sources import tables
 from tests.conftest import data_dir
@@ -114,3 +116,11 @@ def test_ingest_matches_walk(spark, scale):
         x, y = r.geometry[len("POINT ("):-1].split(" ")
         assert (float(x), float(y)) == (r.longitude, r.latitude)
         assert "E" not in r.geometry and "e" not in r.geometry[5:]
+
+
+def test_scan_covers_every_run_and_keeps_pages_together(spark, sf001):
+    got = traffic.run_scan_paged_api(spark, sf001).select("fetch_id", "run_id", "page", F.spark_partition_id().alias("part")).collect()
+    landed = tables.count_pages(spark, sf001).select("fetch_id").collect()
+    assert sorted(r.fetch_id for r in got) == sorted(r.fetch_id for r in landed)
+    pages = {(r.run_id, r.page) for r in got}
+    assert len({(r.run_id, r.page, r.part) for r in got}) == len(pages)
