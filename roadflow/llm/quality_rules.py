@@ -1,8 +1,9 @@
 """Quality rules for web text: repetition, length, and distance from how a language normally looks.
 
 The references are the mean character-class and common-word histograms of each language in the
-corpus itself.  A document is compared with every reference, and the nearest one decides, so a
-wrong language label does no harm.  No text is shuffled.
+corpus itself.  A document is compared with every reference, and the nearest one decides, so mixed-up
+labels do no harm.  Documents labelled with a language that has no reference, or mostly in letters
+other than Latin ones, are not compared.  No text is shuffled.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ CLASSES = {
     "sentence": r"""[.,;:!?'"()-]""",
 }
 
+# Letters and their marks in scripts other than that of the languages below.
+OTHER_SCRIPTS = r"[\x{250}-\x{10FFFF}&&[\p{L}\p{M}]&&[^\p{IsLatin}]]"
+
 # The commonest words of each language's running text.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "for"],
@@ -129,6 +133,7 @@ def _measured(docs: DataFrame, carry: list[str]) -> DataFrame:
         "n_words",
         _common_counts(F.col("tokens")).alias("common"),
         (F.col("chars") - F.get("classes", F.lit(list(CLASSES).index("space")))).cast("long").alias("word_chars"),
+        F.regexp_count("body", F.lit(OTHER_SCRIPTS)).cast("long").alias("n_other_script"),
         F.regexp_count("rest", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         _bound(inked, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("tokens")).alias("n_repeat_words"),
@@ -191,8 +196,9 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     Counts: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
     ``base_failed`` marks texts with under 20 words or over 30 % repeated words, and ``kept`` the
     texts that pass every rule.  The distances are NULL, and don't count against a text, where it
-    is too short for its histogram to mean anything or where no language has a reference.  A null
-    text counts as empty and fails; repeated rows get the same verdict; an empty table stays empty.
+    is too short for its histogram to mean anything or where its language or script has no
+    reference.  A text without a label is compared if its letters are mostly Latin.  A null text
+    counts as empty and fails; repeated rows get the same verdict; an empty table stays empty.
 
     The measures are written once, with the columns ``carry``, and serve both steps.  A filter on
     the verdict would otherwise be pushed below them and measure each text several times.
@@ -211,8 +217,11 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
             return _bound(_shares(F.get("common", F.lit(order.index(name)))), lambda shares: _distance(shares, common))
 
         by_word = F.array_min(F.array(*[by_language(name, common) for name, _, common in references]))
-        class_distance = F.when(F.col("chars") >= MIN_CHARS_FOR_CLASSES, _bound(_shares(F.col("classes")), by_class))
-        word_distance = F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, by_word)
+        label = F.regexp_extract(F.lower("lang"), "^[a-z]*", 0)  # without a region, as in en-GB
+        known = F.coalesce(label.isin("", *[name for name, _, _ in references]), F.lit(True))
+        comparable = known & (2 * F.col("n_other_script") <= F.col("word_chars"))
+        class_distance = F.when(comparable & (F.col("chars") >= MIN_CHARS_FOR_CLASSES), _bound(_shares(F.col("classes")), by_class))
+        word_distance = F.when(comparable & (F.col("n_words") >= MIN_WORDS_FOR_COMMON), by_word)
     df = df.withColumns({"class_distance": class_distance, "word_distance": word_distance})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     odd = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)

@@ -130,6 +130,18 @@ def test_text_without_common_words_is_rejected(spark):
     assert [i for i, q in got.items() if not q.kept] == [20]
 
 
+def test_languages_without_reference_are_not_compared(spark):
+    """Made-up words in Arabic and Korean letters and in a Latin-script language, beside English prose."""
+    common = quality_rules.COMMON_WORDS["en"]
+    made = lambda first, size, k: "".join(chr(first + (k + 1) * 7919 // size**i % size) for i in range(4))
+    english = " ".join(common[n // 3 % 10] if n % 3 == 0 else made(97, 26, n) for n in range(140))
+    other = lambda first, size: " ".join(made(first, size, n) for n in range(140))
+    texts = [(1, english, "en"), (2, other(0x627, 8), "ar"), (3, other(0xAC00, 999), None), (4, other(97, 26), "fi"), (5, other(97, 26), "en-GB")]
+    docs = spark.createDataFrame(texts + [(6, english, "en"), (7, english, "en")], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.quality for r in quality_rules.judge_documents(docs).collect()}
+    assert [i for i, q in sorted(got.items()) if not q.kept] == [5] and not got[5].base_failed
+
+
 def test_benchmark_items(spark, docs):
     items = spark.createDataFrame([(1, prose(10, 20)), (2, prose(9000, 20)), (3, "TOO short"), (4, None), (5, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in benchmark_overlap.find_benchmark_items(docs, items).collect()}
