@@ -11,6 +11,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from roadflow.llm import (
     benchmark_overlap,
     credentials,
@@ -201,6 +202,13 @@ def test_edited_counts_equal_full_counts(spark):
     assert {r.doc_id: (r.n_before, r.n_after) for r in count_after_edits(rows, tokenizer_file()).collect()} == {1: (0, 0), 2: (2, 1)}
 
 
+def test_repeated_rows_are_one_document(spark):
+    """A row that is there twice stays once; rows without an id stay unless their text repeats too."""
+    texts = [(1, LONG), (1, LONG), (2, prose(3000, 40)), (3, LONG), (None, prose(5000, 40)), (None, prose(6000, 40))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in [texts[0], texts[2], *texts[4:]])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for made in (
