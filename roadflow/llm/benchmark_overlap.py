@@ -3,8 +3,8 @@
 An item counts as contained when at least 75 % of its distinct five-word shingles are in the
 document.  Items are partitioned by size, and each partition has MinHash signatures just long
 enough that a document which contains an item can't lack the whole signature: one value more than
-a quarter of the partition's largest size.  So no contained item is missed, and the exact count of
-common shingles is made only for documents that meet a signature.
+a quarter of the partition's largest size.  So no contained item is missed.  Candidates come from a
+join on all shingles of the items, and their common shingles are counted exactly.
 """
 
 from __future__ import annotations
