@@ -17,6 +17,8 @@ from roadflow.llm import (
     quality_rules,
     repeated_lines,
     repeated_passages,
+    similar_vectors,
+    source_divergence,
 )
 
 
@@ -87,3 +89,13 @@ def run_main_text(spark: SparkSession, root: str) -> DataFrame:
 def run_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document."""
     return span_summary(personal_data.find_personal_data(read(spark, root, "documents")), list(personal_data.RULES))
+
+
+def run_source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the vocabulary of every source differs from the other sources and from its language."""
+    return source_divergence.audit_sources(read(spark, root, "documents"))
+
+
+def run_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The links and the group of every embedding."""
+    return similar_vectors.similar_vectors(read(spark, root, "embeddings"))
