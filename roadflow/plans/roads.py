@@ -19,13 +19,14 @@ from roadflow.functions.wkt import keep_parsed
 from roadflow.operators import marts, spatial, staging
 from roadflow.plans.models import write_network_summary
 from roadflow.plans.traffic import DEFAULT_LOAD_TIME
-from roadflow.schemas import ROAD_LINK_SCHEMA
+from roadflow.schemas import BNG, ROAD_LINK_SCHEMA
 from roadflow.session import new_run_dir, shared_dir, spread
 from roadflow.sources import tables
 
 log = logging.getLogger(__name__)
 
 CRS_SOURCE = "os_open_roads"
+DISTRICTS_FIRST = (*spatial.DISTRICT_LAYERS, spatial.COUNTY_LAYER)
 
 
 def district_areas(boundaries: DataFrame) -> DataFrame:
@@ -96,20 +97,6 @@ def run_count_points_within_areas(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cached subset
 
 
-def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    done = []
-    for status in fs.listStatus(p):
-        sub = status.getPath().toString()
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(sub + "/_SUCCESS")):
-            done.append(sub)
-    return sorted(done)
-
-
 def cache_key(location: str, box) -> str:
     payload = json.dumps({"input": location, "box": [float(v) for v in box]}, sort_keys=True)
     return hashlib.sha256(payload.encode()).hexdigest()[:24]
@@ -124,7 +111,7 @@ def cached_subset(spark: SparkSession, links_path: str, box=spatial.REGION_BOX,
     """
     root = cache_root or f"{shared_dir(spark)}/roadflow-cache/box-subset"
     folder = f"{root}/{cache_key(links_path, box)}"
-    done = _complete_attempts(spark, folder)
+    done = sinks.complete_tables(spark, folder)
     if done:
         return spark.read.schema(ROAD_LINK_SCHEMA).parquet(done[0])
     links = spark.read.schema(ROAD_LINK_SCHEMA).parquet(links_path)
@@ -210,6 +197,27 @@ def run_ingest_roads(spark: SparkSession, root: str, loaded_at: dt.datetime = DE
     return written
 
 
+def run_reingest_loaded_roads(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME, layer_order=DISTRICTS_FIRST) -> DataFrame:
+    """Raw roads rows made anew from the loaded roads: back on the grid, with districts and quality rules applied again."""
+    staged = staging.stg_roads(tables.road_loads(spark, root))
+    links = staged.select(
+        F.col("road_id").alias("id"),
+        F.col("road_name").alias("name_1"),
+        F.col("road_type").alias("road_classification"),
+        F.col("length_m").alias("length"),
+        reprojected_wkt(F.col("geog"), BNG).alias("geometry"),
+    )
+    qa: dict = {}
+    rows = ingest_roads(spark, links, tables.boundaries(spark, root), tables.borough_areas(spark, root), loaded_at, layer_order=layer_order, qa=qa)
+    written, _ = write_raw_roads(rows, new_run_dir(spark, "reingest-roads"))
+    return written
+
+
+def run_district_network_summary(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The network summary from the link layer, by district instead of the county that covers the region."""
+    return run_roads_files_to_network_summary(spark, root, loaded_at, layer_order=DISTRICTS_FIRST)
+
+
 def run_roads_files_to_network_summary(
     spark: SparkSession,
     root: str,

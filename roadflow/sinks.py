@@ -64,6 +64,20 @@ def has_partitions(spark, path: str) -> bool:
     )
 
 
+def complete_tables(spark, folder: str) -> list[str]:
+    """The tables directly under ``folder`` that their writer finished, by its ``_SUCCESS`` marker, in order of name."""
+    jvm, p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    found = [status.getPath().toString() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(path for path in found if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+
+
+def stored_bytes(spark, path: str) -> int:
+    _, p, fs = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def table_written(spark, path: str) -> bool:
     """Whether a complete table is at ``path``: its writer's ``_SUCCESS`` marker, or committed partitions."""
     jvm, p, fs = _fs(spark, path)

@@ -4,14 +4,15 @@ The loads table is read as a file stream.  Per key, a streaming aggregation
 keeps the preferred raw row in the state store (``min`` of a struct that
 sorts newest stamp first, then least remaining columns), so late rows are
 applied by their stamp, not by their arrival.  Each micro-batch's changed
-keys are merged into the bucketed staged table (see
-:mod:`roadflow.streaming.upsert`); the merge is idempotent, so a batch
-replayed after a restart changes nothing.
-
-Marts follow by signed deltas: for the changed keys, the staged rows before
-(-1) and after (+1) the merge are aggregated per group and added to a small
-per-group state table of counts and sums; groups whose count reaches zero
-disappear.  The mart is then derived from that state.
+keys are merged into the staged table (see :mod:`roadflow.streaming.upsert`).
+
+Marts follow by signed changes.  Before a batch is merged, the staged rows that its keys have so far (-1) and
+will have (+1) are written to a change log under the batch's number.  Summed up per group, they turn the
+marts' state, a small table of counts and sums, into its next version.  Groups whose count reaches zero
+disappear.  The changed parts of a mart are then rewritten from that version.
+
+A batch that was stopped anywhere is run again by Spark with the same number.  Each step that had finished is
+recognised by its number and read instead of repeated, and the last one, rewriting parts of the mart, can be repeated freely.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import marts
 from roadflow.schemas import NETWORK_SUMMARY_COLUMNS, ROAD_DENSITY_COLUMNS, TABLE_SCHEMAS, TRAFFIC_SUMMARY_COLUMNS
 from roadflow.session import shared_dir
-from roadflow.sinks import has_partitions, table_written
+from roadflow.sinks import complete_tables, table_written, write_table
 from roadflow.sources import tables
 from roadflow.streaming import upsert
 from roadflow.streaming.upsert import StagedKind
@@ -56,15 +57,16 @@ def read_loads_stream(spark: SparkSession, folder: str, table: str, max_files: i
     return tables.load_landed(spark, reader, folder, table)
 
 
-def _old_rows(spark: SparkSession, staged_path: str, changed: DataFrame, kind: StagedKind, buckets: int) -> DataFrame:
-    """Staged rows currently held for the changed keys (empty before the first merge)."""
-    if not has_partitions(spark, staged_path):
-        return None
-    keys = changed.select(*kind.keys).withColumn("bucket", upsert.bucket_of(kind.keys, buckets))
-    current = spark.read.parquet(staged_path)
-    hit = current.join(F.broadcast(keys.select("bucket").distinct()), "bucket", "left_semi")
-    cond = [hit[k].eqNullSafe(keys[k]) for k in kind.keys]
-    return hit.join(keys.drop("bucket"), cond, "left_semi").select(*kind.staged_columns).checkpoint()
+def _change_log(spark: SparkSession, staged_path: str, changed: DataFrame, kind: StagedKind, number: int) -> DataFrame:
+    """The staged rows that the changed keys had before the batch and have after it, with ``_sign`` -1 and 1."""
+    path = f"{staged_path}_changes/batch-{number:09d}"
+    if not table_written(spark, path):
+        changes = kind.derive(changed).select(*kind.staged_columns, F.lit(1).alias("_sign"))
+        if upsert.is_written(spark, staged_path):
+            before = upsert.read_staged(spark, staged_path, kind, keys=changed)
+            changes = changes.unionByName(before.withColumn("_sign", F.lit(-1)))
+        write_table(changes, path)
+    return spark.read.parquet(path)
 
 
 def run_stream(
@@ -74,29 +76,25 @@ def run_stream(
     kind: StagedKind,
     staged_path: str,
     checkpoint: str,
-    on_change: Callable[[SparkSession, DataFrame | None, DataFrame], None] | None = None,
+    on_change: Callable[[SparkSession, DataFrame, int], None] | None = None,
     max_files: int | None = None,
-    buckets: int = upsert.DEFAULT_BUCKETS,
 ) -> None:
     """Process every file now available, then stop; rerunning resumes from the checkpoint.
 
-    ``buckets`` must stay the same for the life of the staged table.
+    ``on_change`` gets each batch's signed changes and number, after they are merged.  The staged table must be
+    this stream's alone, since its state decides which rows are the newest.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         shared_dir(session)
         changed = batch.checkpoint()
         if changed.isEmpty():
             return
-        old = _old_rows(session, staged_path, changed, kind, buckets) if on_change else None
-        upsert.merge_rows(session, staged_path, changed, kind, buckets)
+        changes = _change_log(session, staged_path, changed, kind, number) if on_change else None
+        upsert.merge_rows(session, staged_path, changed, kind, number)
         if on_change:
-            keys = changed.select(*kind.keys)
-            new = upsert.read_staged(session, staged_path, kind)
-            cond = [new[k].eqNullSafe(keys[k]) for k in kind.keys]
-            new_rows = new.join(keys, cond, "left_semi")
-            on_change(session, old, new_rows)
+            on_change(session, changes, number)
 
     query = (
         stream_winners(read_loads_stream(spark, source_folder, table, max_files), kind)
@@ -109,31 +107,22 @@ def run_stream(
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------- mart state by signed deltas
-
-
-def _signed(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    plus = new.withColumn("_sign", F.lit(1))
-    if old is None:
-        return plus
-    return old.withColumn("_sign", F.lit(-1)).unionByName(plus)
+# ---------------------------------------------------------------- mart state by signed changes
 
 
-def _apply_deltas(spark: SparkSession, state_path: str, deltas: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Add per-group deltas to the state table at ``state_path``; groups with no rows left are dropped."""
-    if table_written(spark, state_path):
-        state = spark.read.parquet(state_path)
-        cond = [state[k].eqNullSafe(deltas[k]) for k in keys]
-        joined = state.join(deltas, cond, "full_outer")
-        cols = [F.coalesce(state[k], deltas[k]).alias(k) for k in keys] + [
-            (F.coalesce(state[m], F.lit(0)) + F.coalesce(deltas[m], F.lit(0))).alias(m) for m in measures
-        ]
-        merged = joined.select(*cols)
-    else:
+def _next_state(spark: SparkSession, state_path: str, deltas: DataFrame, keys: list[str], number: int) -> tuple[DataFrame | None, DataFrame]:
+    """The state before and after batch ``number``; groups with no rows left are dropped."""
+    path = f"{state_path}/batch-{number:09d}"
+    earlier = [p for p in complete_tables(spark, state_path) if p.rsplit("/", 1)[1] < f"batch-{number:09d}"]
+    state = spark.read.parquet(earlier[-1]) if earlier else None
+    if not table_written(spark, path):
         merged = deltas
-    kept = merged.filter(F.col("n") != 0).checkpoint()
-    kept.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path)
+        if state is not None:
+            cond = [state[k].eqNullSafe(deltas[k]) for k in keys]
+            sums = [(F.coalesce(state[m], F.lit(0)) + F.coalesce(deltas[m], F.lit(0))).alias(m) for m in deltas.columns if m not in keys]
+            merged = state.join(deltas, cond, "full_outer").select(*[F.coalesce(state[k], deltas[k]).alias(k) for k in keys], *sums)
+        write_table(merged.where("n <> 0"), path)
+    return state, spark.read.parquet(path)
 
 
 _TRAFFIC_SUMS = [
@@ -228,21 +217,15 @@ MART_SPECS = {
 MART_GROUP_BUCKETS = 16
 
 
-def rewrite_partitions(spark: SparkSession, mart: DataFrame, path: str, part_col: str, affected: DataFrame) -> None:
-    """Rewrite only the partitions of ``path`` named in ``affected``, from the full new mart.
+def rewrite_partitions(mart: DataFrame, path: str, part_col: str, affected: DataFrame) -> None:
+    """Rewrite the partitions of ``path`` named in ``affected``, from the full new mart.
 
-    Falls back to replacing the whole (small) mart when a partition empties,
-    because a dynamic overwrite cannot remove a partition it writes no rows to.
+    A partition that becomes empty gets one row without a borough, which readers skip, because an overwrite
+    leaves alone what it writes no rows to.
     """
-    if not has_partitions(spark, path):
-        mart.write.mode("overwrite").partitionBy(part_col).parquet(path)
-        return
-    touched = affected.select(part_col).distinct()
-    rows = mart.join(F.broadcast(touched), part_col, "left_semi").checkpoint()
-    still_there = rows.select(part_col).distinct().count()
-    if still_there < touched.count():
-        mart.checkpoint().write.mode("overwrite").partitionBy(part_col).parquet(path)
-        return
+    touched = affected.select(part_col).distinct().checkpoint()
+    markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != part_col else F.col(part_col) for f in mart.schema])
+    rows = mart.join(touched, part_col, "left_semi").select(*mart.columns).unionByName(markers)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
 
 
@@ -251,7 +234,7 @@ def _group_bucket():
 
 
 def mart_updater(kind_name: str, state_path: str, mart_path: str, derive: Callable[[DataFrame], DataFrame], partition_by=None):
-    """A change handler that folds signed deltas into the state and rewrites the changed mart partitions.
+    """A change handler that folds signed changes into the state and rewrites the changed mart partitions.
 
     Marts partitioned by ``partition_by`` (the load date) rewrite the dates
     their changed groups had before or have now; the others are stored by a
@@ -259,24 +242,19 @@ def mart_updater(kind_name: str, state_path: str, mart_path: str, derive: Callab
     """
     keys, delta_fn = MART_SPECS[kind_name]
 
-    def on_change(spark: SparkSession, old: DataFrame | None, new: DataFrame) -> None:
-        deltas = delta_fn(_signed(old, new)).checkpoint()
-        measures = [c for c in deltas.columns if c not in keys]
-        before = spark.read.parquet(mart_path) if has_partitions(spark, mart_path) else None
-        state = _apply_deltas(spark, state_path, deltas, keys, measures)
-        mart = derive(state)
+    def on_change(spark: SparkSession, changes: DataFrame, number: int) -> None:
+        deltas = delta_fn(changes).checkpoint()
+        before, after = _next_state(spark, state_path, deltas, keys, number)
+        mart = derive(after)
         changed = deltas.select("borough", *([k for k in ("road_type", "year") if k in keys])).distinct()
-        group = changed.columns
         if partition_by:
-            now = mart.join(changed, [mart[c].eqNullSafe(changed[c]) for c in group], "left_semi").select(partition_by)
-            affected = now
+            in_changed = lambda df: df.join(changed, [df[c].eqNullSafe(changed[c]) for c in changed.columns], "left_semi").select(partition_by)
+            affected = in_changed(mart)
             if before is not None:
-                was = before.join(changed, [before[c].eqNullSafe(changed[c]) for c in group], "left_semi")
-                affected = now.unionByName(was.select(partition_by))
-            rewrite_partitions(spark, mart, mart_path, partition_by, affected)
+                affected = affected.unionByName(in_changed(derive(before)))
+            rewrite_partitions(mart, mart_path, partition_by, affected)
         else:
-            bucketed = mart.withColumn("_bucket", _group_bucket())
-            rewrite_partitions(spark, bucketed, mart_path, "_bucket", changed.withColumn("_bucket", _group_bucket()))
+            rewrite_partitions(mart.withColumn("_bucket", _group_bucket()), mart_path, "_bucket", changed.withColumn("_bucket", _group_bucket()))
 
     return on_change
 
@@ -284,4 +262,4 @@ def mart_updater(kind_name: str, state_path: str, mart_path: str, derive: Callab
 def read_mart(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
     """A streamed mart as stored, in its published columns."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path).select(*columns)
+    return reader.parquet(path).where(F.col("borough").isNotNull()).select(*columns)
