@@ -27,8 +27,10 @@ from roadflow.llm.textbytes import TextBatch, mix, text_batches, windows
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-CELLS = 1 << 18
-CELL_SLICES = 64
+CELL_BITS = 21
+CELLS = 1 << CELL_BITS
+CELL_SLICES = 128
+SET_PARTS = 256
 FILTER_BITS = 1 << 26
 FRUITFUL = 0.1
 
@@ -75,20 +77,24 @@ def _sets(texts: pa.Array) -> Iterator[tuple[TextBatch, np.ndarray, np.ndarray,
         yield batch, hashes, starts, sizes, _set_ids(hashes, sizes, starts[:-1])
 
 
+def _cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
 def _measure(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Each document's set id and size, and how often shingles occur, counted in ``CELLS`` cells.
 
     A cell counts all shingles whose hash falls into it.  That is enough to tell frequent
-    shingles from rare ones, and its size doesn't depend on the corpus.
+    shingles from rare ones, and its size doesn't depend on the corpus; in a larger one, fewer stand out.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, dtype=np.int64)
+        cells = np.zeros(CELLS, dtype=np.uint32)
         names = ["doc_id", "set_id", "n", "part", "cells"]
         for batch in batches:
             ids, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for _, hashes, _, size, set_id in _sets(batch.column(1)):
-                cells += np.bincount((hashes >> np.uint64(46)).astype(np.int64), minlength=CELLS)
+                np.add.at(cells, _cell(hashes), np.uint32(1))
                 ids.append(set_id)
                 sizes.append(size)
             n = batch.num_rows
@@ -102,14 +108,14 @@ def _measure(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(cells, dtype=np.int64)
+                sums[part] = sums.get(part, 0) + np.frombuffer(cells, dtype=np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], names=["part", "cells"])
 
     schema = "doc_id long, set_id long, n long, part int, cells binary"
     measured = saved(docs.mapInArrow(measure, schema), "shingle-sets")
     cells = np.zeros((CELL_SLICES, CELLS // CELL_SLICES), dtype=np.int64)
     by_part = measured.where("part is not null").select("part", "cells").repartition("part")
-    for row in by_part.mapInArrow(add, "part int, cells binary").collect():  # ``CELL_SLICES`` rows of 32 KB
+    for row in by_part.mapInArrow(add, "part int, cells binary").collect():  # ``CELL_SLICES`` rows of 128 KB
         cells[row["part"]] = np.frombuffer(row["cells"], dtype=np.int64)
     return measured.where("part is null").select("doc_id", "set_id", "n"), cells.ravel()
 
@@ -119,7 +125,9 @@ def _prefixes(docs: DataFrame, cells: np.ndarray) -> DataFrame:
 
     ``place`` is the set's size and the shingle's position in its rare-first order.
     """
-    order = docs.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(cells, kind="stable")).astype(np.uint32))
+    ranks = np.empty(CELLS, dtype=np.uint32)
+    ranks[np.argsort(cells, kind="stable")] = np.arange(CELLS, dtype=np.uint32)
+    order = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -127,7 +135,7 @@ def _prefixes(docs: DataFrame, cells: np.ndarray) -> DataFrame:
             for group, hashes, starts, sizes, set_ids in _sets(batch.column(0)):
                 first = np.array([i not in seen and not seen.add(i) for i in set_ids.tolist()]) & (sizes > 0)
                 row = np.repeat(np.arange(len(group)), sizes)
-                rank = order.value[hashes >> np.uint64(46)]
+                rank = order.value[_cell(hashes)]
                 by_rank = np.lexsort((hashes, rank, row))
                 position = np.arange(len(hashes)) - starts[:-1][row]
                 length = sizes - -(-SIMILAR_PERCENT * sizes // 100) + 1
@@ -153,7 +161,9 @@ def _meetings(prefixes: DataFrame) -> DataFrame:
 
 
 def _texts_of(docs: DataFrame, set_ids: DataFrame) -> DataFrame:
-    """One compressed text for each of ``set_ids``, as ``id`` and ``packed``.
+    """One compressed text for each of ``set_ids``, as ``id`` and ``packed``, and how many shingles each part of its set has.
+
+    A shingle's hash decides its part, so equal shingles of two sets are in the same part.
 
     A fixed-size filter of the ids picks the texts that travel; if it is too small for a corpus,
     more texts do, and no harm is done.
@@ -179,8 +189,8 @@ def _texts_of(docs: DataFrame, set_ids: DataFrame) -> DataFrame:
         seen: set[int] = {0}
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            ids, packed = [], []
-            for group, _, _, _, set_ids in _sets(batch.column(0)):
+            ids, packed, parts = [], [], []
+            for group, hashes, starts, _, set_ids in _sets(batch.column(0)):
                 place = _filter_place(set_ids)
                 hit = shared.value[set_ids >> np.uint64(58), place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1
                 for i in np.flatnonzero(hit).tolist():
@@ -189,9 +199,30 @@ def _texts_of(docs: DataFrame, set_ids: DataFrame) -> DataFrame:
                         seen.add(set_id)
                         ids.append(set_id)
                         packed.append(pack.compress(group.data[group.bounds[i] : group.bounds[i + 1]].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(packed, pa.binary())], names=["id", "packed"])
+                        part = (hashes[starts[i] : starts[i + 1]] % np.uint64(SET_PARTS)).astype(np.int64)
+                        parts.append(np.bincount(part, minlength=SET_PARTS).astype(np.uint32).tobytes())
+            columns = [pa.array(ids, pa.int64()), pa.array(packed, pa.binary()), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "packed", "parts"])
+
+    return saved(docs.select("text").mapInArrow(texts, "id long, packed binary, parts binary"), "met-texts").dropDuplicates(["id"])
+
+
+def _may_overlap(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose sets can still share enough, whatever shingles they hold.
 
-    return saved(docs.select("text").mapInArrow(texts, "id long, packed binary"), "met-texts").dropDuplicates(["id"])
+    This is the suffix filter: two sets share at most the smaller count of each part.
+    """
+
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint32).reshape(-1, SET_PARTS).astype(np.int64) for c in batch.columns[2:])
+            most = np.minimum(one, other).sum(axis=1)
+            keep = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (one.sum(axis=1) + other.sum(axis=1))
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    parts = lambda name: texts.select(F.col("id").alias(name), F.col("parts").alias(f"parts_{name}"))
+    both = pairs.join(parts("a"), "a").join(parts("b"), "b").select("a", "b", "parts_a", "parts_b")
+    return both.mapInArrow(enough, "a long, b long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -274,15 +305,21 @@ def _best_partners(entries: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_partners(entries: DataFrame) -> DataFrame:
-    """All pairs of sets from different groups that may still be similar."""
-    a, b = entries.alias("a"), entries.alias("b")
-    # What both sets can still share from this shingle on must reach the overlap that they need.
+    """All pairs of sets from different groups that may still be similar.
+
+    The rarest shingle that two similar sets share stands so early in both that what follows it can still reach the
+    overlap they need.  Shingles further back can't be that one, so they bring no sets together, and the smaller
+    set of a pair is only looked up by the first part of its prefix.
+    """
+    needs = lambda n, m: SIMILAR_PERCENT * (n + m)
+    early = entries.where((100 + SIMILAR_PERCENT) * (F.col("n") - F.col("position")) >= needs(F.col("n"), F.col("n")))
+    a, b = early.alias("a"), entries.alias("b")
     rest = F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
-    enough = (100 + SIMILAR_PERCENT) * rest >= SIMILAR_PERCENT * (F.col("a.n") + F.col("b.n"))
-    across = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group"))
-    met = a.join(b, across & _similar_size(F.col("a.n"), F.col("b.n")))
-    first = met.groupBy(F.greatest("a.set_id", "b.set_id").alias("a"), F.least("a.set_id", "b.set_id").alias("b")).agg(F.max(enough).alias("enough"))
-    return first.where("enough").select("a", "b")
+    enough = (100 + SIMILAR_PERCENT) * rest >= needs(F.col("a.n"), F.col("b.n"))
+    ordered = F.struct("a.n", "a.set_id") < F.struct("b.n", "b.set_id")
+    across = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & ordered
+    met = a.join(b, across & _similar_size(F.col("a.n"), F.col("b.n")) & enough)
+    return met.select(F.greatest("a.set_id", "b.set_id").alias("a"), F.least("a.set_id", "b.set_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -311,7 +348,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         if n_found < FRUITFUL * n_pairs or not n_found:
             break
     rest = _all_partners(_across_groups(met, groups)).join(tried, ["a", "b"], "left_anti")
-    groups = connected(links.union(_verified(rest, texts)))
+    groups = connected(links.union(_verified(_may_overlap(rest, texts), texts)))
 
     sets = measured.join(groups.select(F.col("id").alias("set_id"), "group"), "set_id", "left")
     alone = (F.col("n") == 0) | F.col("doc_id").isNull()

@@ -229,3 +229,16 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed", "kept"]
     columns = [F.col(f"doc.`{c}`") for c in carry if c != "quality"]
     return df.select(*columns, F.struct(*names).alias("quality"))
+
+
+def accepted_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass every rule, as they are.
+
+    Only ids and verdicts are written on the way.  A rejected row is found again by its id and a hash of its text and
+    language, so rows that share an id are judged one by one, and rows without an id as well.
+    """
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    row_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")), F.coalesce(lang, F.lit("")))
+    judged = judge_documents(docs.select("doc_id", "text", lang.alias("lang"), row_hash.alias("row_hash")), carry=["doc_id", "row_hash"])
+    rejected = judged.where("NOT quality.kept").select(F.col("doc_id").alias("rejected_id"), F.col("row_hash").alias("rejected_hash")).distinct()
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")) & (row_hash == F.col("rejected_hash")), "left_anti")
