@@ -181,6 +181,10 @@ def test_personal_data(spark):
     assert got[2] == [("card", 5, 24)] and got[3] == [] == got[4]
 
 
+def test_very_long_numbers_are_compared_by_value():
+    assert personal_data.passes_rule("ip", "0" * 6000 + "1.1.1.1") and not personal_data.passes_rule("ip", "9" * 6000 + ".1.1.1")
+
+
 def test_main_text():
     body = "<p>First long paragraph, with commas, and an end.</p><p>Second &amp; last\n one,  <b>bold</b>, too.<p>Short."
     page = f"<html><head><title>T</title><script>x='</p>'</script></head><body><nav><li><a>Menu</a></nav><div class='cookie-notice'>We use, cookies.</div><article><h1>Title</h1>{body}</article><div id=comments><p>Nice, very nice, thanks.</p></div><footer>F</footer>"
