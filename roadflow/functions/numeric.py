@@ -56,7 +56,7 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 def plain_decimal(col: Column) -> Column:
     """A double as plain decimal text with the fewest digits that read back to it.
 
-    ``cast(double as string)`` already yields the shortest digits, but in
+    ``cast(double as string)`` yields nearly always the shortest digits, but in
     scientific notation below 1e-3 and from 1e7 up (``1.0E-5``).  This moves the
     point instead, drops a trailing ``.0`` and never writes an exponent:
     0.00001, 51.5, 123, -0.298117.  NULL, NaN and infinities give NULL.
@@ -92,4 +92,14 @@ def _plain_decimal(col: Column) -> Column:
         plain = F.regexp_replace(s, r"\.0$", "")
         return F.when(F.instr(s, "E") > 0, scientific).otherwise(plain)
 
-    return F.when(is_finite(col), _let(col.cast("string"), from_text))
+    return F.when(is_finite(col), _let(_shortest_text(col), from_text))
+
+
+def _shortest_text(col: Column) -> Column:
+    """A double as text; 16 digits replace the usual form's 17 where they read back to the same number.
+
+    Java 17 writes some numbers, such as 2^-24, with one digit more than they need.
+    """
+    rounded = F.replace(F.upper(F.format_string("%.15e", col)), F.lit("E+"), F.lit("E"))
+    usual = col.cast("string")
+    return F.when((F.length(usual) >= 17) & (rounded.try_cast("double") == col), rounded).otherwise(usual)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -76,3 +77,9 @@ def test_staging_is_idempotent_and_partition_free(spark):
     winners = staging.newest_per_key(roads, staging.ROAD_KEYS, staging.ROAD_LOAD_COLUMNS)
     again = staging.newest_per_key(winners, staging.ROAD_KEYS, staging.ROAD_LOAD_COLUMNS)
     assert rows_of(winners) == rows_of(again)
+
+
+def test_powers_of_two_have_no_spare_digit(spark):
+    values = [sign * 2.0**-k for k in range(1, 40) for sign in (1, -1)] + [2.0**k / 10 for k in range(40)]
+    for r in spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal(F.col("v")).alias("t")).collect():
+        assert float(r.t) == r.v and r.t == f"{Decimal(repr(r.v)):f}".removesuffix(".0")
