@@ -3,8 +3,12 @@
 All text nodes of a page with the same path of tags from the root count together.  Paths of
 running text have long nodes with much punctuation, paths of menus and labels short ones without.
 The paths' ratios are smoothed along the page and fused into one score, the paths above a threshold
-mark the content, and the smallest container that holds nearly all of it gives the text, short
+mark the content, and the smallest container that holds all of it gives the text, short
 paragraphs and headings included.
+
+Class names and ids such as "sidebar" or "comments" tell what an element is for, but they are also
+given to articles and to wrappers of whole pages.  So they never speak against the element that
+holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -21,7 +25,6 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.storage import with_python_workers
 
-HELD_SHARE = 0.9
 THRESHOLD = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,23 +45,31 @@ ASIDE_NAMES = re.compile(
 
 @dataclass
 class _Node:
-    """An open or closed element: its parent, its path of tags, and whether its text can count."""
+    """An element: its parent, a number for its path of tags, and what is known of its text.
+
+    ``named`` elements have a name that speaks against them; ``out`` ones don't count.
+    """
 
     parent: _Node | None
     tag: str
-    path: str
-    aside: bool
-    silent: bool
-    held: float = 0.0
+    path: int
+    silent: bool = False
+    named: bool = False
+    out: bool = False
+    article: bool = False
+    chars: int = 0
+    headed: bool = False
+    chosen: int = 0
+    inside: bool = False
 
 
 @dataclass
 class _Block:
     node: _Node
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[_Node, str]] = field(default_factory=list)
 
     def text(self) -> str:
-        return " ".join("".join(self.parts).split())
+        return " ".join("".join(data for node, data in self.parts if not node.out).split())
 
 
 class _Page(HTMLParser):
@@ -66,7 +77,9 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.node = _Node(None, "", "", False, False)
+        self.node = _Node(None, "", 0)
+        self.nodes = [self.node]  # parents stand before their children
+        self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[_Block] = [_Block(self.node)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,11 +93,17 @@ class _Page(HTMLParser):
             self._close(ENDS[tag], within={"ul", "ol", "dl", "table"})
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         up = self.node
-        in_content = "/article" in up.path or "/main" in up.path
-        aside = up.aside or tag in ASIDE or (tag == "header" and not in_content) or (tag not in ("html", "body") and bool(ASIDE_NAMES.search(names)))
-        step = tag if tag in BLOCKS else ""
-        self.node = _Node(up, tag, f"{up.path}/{step}" if step else up.path, aside, up.silent or tag in SILENT)
-        if step:
+        path = self.paths.setdefault((up.path, tag), len(self.paths) + 1) if tag in BLOCKS else up.path
+        self.node = _Node(
+            up,
+            tag,
+            path,
+            silent=up.silent or tag in SILENT or tag in ASIDE or (tag == "header" and not up.article),
+            named=tag not in ("html", "body") and bool(ASIDE_NAMES.search(names)),
+            article=up.article or tag in ("article", "main"),
+        )
+        self.nodes.append(self.node)
+        if tag in BLOCKS:
             self.blocks.append(_Block(self.node))
 
     def handle_endtag(self, tag: str) -> None:
@@ -109,8 +128,25 @@ class _Page(HTMLParser):
         return node
 
     def handle_data(self, data: str) -> None:
-        if not self.node.silent and not self.node.aside:
-            self.blocks[-1].parts.append(data)
+        if not self.node.silent:
+            self.blocks[-1].parts.append((self.node, data))
+            self.node.chars += len("".join(data.split()))
+
+    def judge_names(self) -> None:
+        """Marks the elements that their names rule out, and all within them.
+
+        A name doesn't count if its element holds over half of the page's text and is an article or has the
+        main heading, so that comments longer than their article still go.
+        """
+        for node in reversed(self.nodes):
+            node.headed |= node.tag == "h1" and node.chars > 0
+            if node.parent is not None:
+                node.parent.chars += node.chars
+                node.parent.headed |= node.headed
+        page = self.nodes[0]
+        for node in self.nodes[1:]:
+            most = 2 * node.chars > page.chars and (node.tag in ("article", "main") or node.headed or not page.headed)
+            node.out = node.parent.out or (node.named and not most)
 
 
 def main_text(html: str) -> str:
@@ -118,6 +154,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    page.judge_names()
     blocks = [(b.node, text) for b in page.blocks if (text := b.text())]
     if not blocks:
         return ""
@@ -130,38 +167,30 @@ def main_text(html: str) -> str:
     punctuation = np.array([1 + marks[n.path] / nodes[n.path] for n, _ in blocks])
     fused = np.log1p(ratio) * np.log1p(punctuation)
     near = np.convolve(np.pad(fused, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
-    content = near >= THRESHOLD * near.max()
-
-    total = 0.0
-    for (node, text), chosen in zip(blocks, content):
-        if chosen:
-            total += len(text)
-            up: _Node | None = node
-            while up is not None:
-                up.held += len(text)
-                up = up.parent
-    root = max(((n, t) for (n, t), c in zip(blocks, content) if c), key=lambda x: len(x[1]))[0]
-    while root.parent is not None and (root.tag not in CONTAINERS or root.held < HELD_SHARE * total):
+    content = [block for block, score in zip(blocks, near) if score >= THRESHOLD * near.max()]
+
+    root = max(content, key=lambda block: len(block[1]))[0]
+    if root.article:
+        content = [(node, text) for node, text in content if node.article]
+    for node, _ in content:
+        node.chosen += 1
+    for node in reversed(page.nodes[1:]):
+        node.parent.chosen += node.chosen
+    while root.parent is not None and (root.tag not in CONTAINERS or root.chosen < len(content)):
         root = root.parent
-    article = root
-    while article.parent is not None:
-        if article.tag in ("article", "main"):
-            root = article
-        article = article.parent
-    return "\n".join(text for node, text in blocks if _inside(node, root))
-
-
-def _inside(node: _Node | None, root: _Node) -> bool:
-    while node is not None and node is not root:
-        node = node.parent
-    return node is root
+    while root.article and root.parent.article:
+        root = root.parent
+    root.inside = True
+    for node in page.nodes[1:]:
+        node.inside |= node.parent.inside
+    return "\n".join(text for node, text in blocks if node.inside)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` without ``html``, with its main text as ``text``.
 
     A page without content, or a null or empty one, gives an empty text.  Repeated rows are each
-    kept, all other columns stay, and an empty table stays empty.
+    kept, all other columns stay, and an empty table stays empty.  Pages of any length are read whole.
     """
     with_python_workers(pages.sparkSession)
 
