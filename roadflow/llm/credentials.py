@@ -3,7 +3,8 @@
 A secret rarely stands alone: an access identifier, the secret and the endpoint that takes them
 come within a few lines.  So besides the forms that are reported wherever they occur, texts are
 searched for weaker parts of each role, and such a part is reported only if a part of a
-complementary role lies in the same scope.
+complementary role lies in the same scope.  The two must be different strings: the path of a web
+address may look like a secret, but it confirms nothing.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     A span has a ``kind``, a ``start`` and an ``end`` in characters, the end exclusive.  Kinds
     ``assign``, ``access`` and ``hex`` are always reported; ``identifier``, ``opaque`` and
     ``endpoint`` only within 400 characters of a complementary part.  A null text counts as empty;
-    repeated rows are searched each; other columns are ignored; an empty table gives no rows.
+    repeated rows are searched each; other columns are ignored; an empty table gives no rows.  Texts of
+    any length are searched whole.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     none = F.array().cast("array<struct<kind:int,gap:int,length:int,ok:boolean>>")
@@ -72,7 +74,7 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     parts = parts.withColumn("kind", F.get(F.array(*map(F.lit, ORDER)), F.col("kind")))
 
     certain = F.col("kind").isin(list(CERTAIN))
-    linked = _with_partner(parts)
+    linked = _with_partner(_with_overlap(parts))
     spans = linked.where(certain | F.col("linked")).withColumn("order", F.array_position(F.array(*map(F.lit, ORDER)), F.col("kind")))
     spans = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "order", "kind", "end"))).alias("found"))
     spans = spans.select("row", F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
@@ -80,21 +82,31 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     return rows.select("row", "doc_id").join(spans, "row", "left").select("doc_id", F.coalesce("spans", empty).alias("spans"))
 
 
+def _with_overlap(parts: DataFrame) -> DataFrame:
+    """``parts`` with ``secret``, their role, and ``within``: whether a secret overlaps a part of the other role."""
+    secret = F.col("kind").isin(SECRETS)
+    up_to, from_on = W.partitionBy("row").orderBy("start"), W.partitionBy("row").orderBy(F.desc("start"))
+    reached, following = F.max(F.when(~secret, F.col("end"))).over(up_to), F.min(F.when(~secret, F.col("start"))).over(from_on)
+    within = F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
+    return parts.withColumns({"secret": secret, "within": secret & within})
+
+
 def _with_partner(parts: DataFrame) -> DataFrame:
     """``parts`` with ``linked``: whether a part of the other role starts within the scope.
 
+    Secrets that overlap such a part are linked with nothing.
+
     An interval join in cells as wide as the scope.  A part can only have partners in its own
     cell and the two beside it, and of those the nearest decides, so each cell is reduced to its
     first and last start in each role before the join: no pairs, however many parts a text has.
     """
     scope = F.lit(SCOPE_CHARS)
-    secret = F.col("kind").isin(SECRETS)
-    parts = parts.withColumn("cell", F.floor(F.col("start") / scope)).withColumn("secret", secret)
-    bounds = parts.groupBy("row", "cell", "secret").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    parts = parts.withColumn("cell", F.floor(F.col("start") / scope))
+    bounds = parts.where(~F.col("within")).groupBy("row", "cell", "secret").agg(F.min("start").alias("first"), F.max("start").alias("last"))
     near = bounds.select("row", F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])).alias("cell"), (~F.col("secret")).alias("secret"), "first", "last")
     near = near.groupBy("row", "cell", "secret").agg(F.collect_list(F.struct("first", "last")).alias("partners"))
     close = lambda p: (F.abs(p["first"] - F.col("start")) <= scope) | (F.abs(p["last"] - F.col("start")) <= scope) | F.col("start").between(p["first"], p["last"])
-    return parts.join(near, ["row", "cell", "secret"], "left").withColumn("linked", F.coalesce(F.exists("partners", close), F.lit(False)))
+    return parts.join(near, ["row", "cell", "secret"], "left").withColumn("linked", ~F.col("within") & F.coalesce(F.exists("partners", close), F.lit(False)))
 
 
 def spans_text(spans: Column) -> Column:
