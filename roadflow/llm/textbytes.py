@@ -18,6 +18,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+from roadflow.llm.worker_memory import release
+
 WHITE_SPACE = b" \t\n\v\f\r"
 BASE = 0x9E3779B97F4A7C15 | 1
 STEP_BYTES = 1 << 18
@@ -101,6 +103,7 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def text_batches(texts: pa.Array, step: int = STEP_BYTES) -> Iterator[TextBatch]:
     """The texts in groups of about ``step`` bytes, each text whole."""
+    release()
     data, bounds = _buffer(texts)
     row, n = 0, len(texts)
     while row < n:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from roadflow.llm.worker_memory import keep
+
 CACHED_WORDS = 1_000_000
 ENCODE_AT_ONCE = 512
 
@@ -98,7 +99,6 @@ def _plain_letters(text: str) -> str:
     return text if text.isalpha() else ""
 
 
-@lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder for each vocabulary and Python process."""
-    return WordEncoder(tokenizer_file)
+    """This process's encoder for a vocabulary, with the words it knows, until the process turns to other work."""
+    return keep(("encoder", tokenizer_file), lambda: WordEncoder(tokenizer_file))
