@@ -44,7 +44,7 @@ def refresh_all(spark: SparkSession, root: str, out_dir: str, loaded_at: dt.date
 
     def step(name: str, build, writer=None) -> DataFrame:
         path = f"{out_dir}/{name}"
-        if sinks.table_written(spark, path):
+        if sinks.write_finished(spark, path):
             log.info("%s already complete, reused", name)
             written = spark.read.parquet(path)
             counts_out[name] = written.count()

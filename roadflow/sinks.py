@@ -78,10 +78,15 @@ def stored_bytes(spark, path: str) -> int:
     return fs.getContentSummary(p).getLength()
 
 
+def write_finished(spark, path: str) -> bool:
+    """Whether the job that wrote the table at ``path`` as a whole ended, by its ``_SUCCESS`` marker."""
+    _, marker, fs = _fs(spark, path + "/_SUCCESS")
+    return fs.exists(marker)
+
+
 def table_written(spark, path: str) -> bool:
     """Whether a complete table is at ``path``: its writer's ``_SUCCESS`` marker, or committed partitions."""
-    jvm, p, fs = _fs(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or has_partitions(spark, path)
+    return write_finished(spark, path) or has_partitions(spark, path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

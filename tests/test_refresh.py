@@ -20,5 +20,10 @@ def test_refresh_resumes_and_repeats(spark):
     partial = os.path.join(tempfile.mkdtemp(prefix="refresh-"), "tables")
     traffic = spark.read.parquet(os.path.join(out, "traffic_counts_clean"))
     traffic.write.parquet(os.path.join(partial, "traffic_counts_clean"))
+    # Its partitioned table has one folder but no marker, as after a stop while it was written.
+    density = spark.read.parquet(os.path.join(out, "mart_road_density_by_borough")).drop("loaded_date").limit(1)
+    density.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        os.path.join(partial, "mart_road_density_by_borough", "loaded_date=2020-01-01")
+    )
     resumed = {r.table_name: r.row_count for r in refresh.refresh_all(spark, root, partial).collect()}
     assert resumed == first
