@@ -3,9 +3,10 @@
 A GeoPackage is a SQLite database.  The source plans one input partition per
 file and rowid range, so large files and many files both spread over
 executors; each task opens its file read-only and yields its rows.  With a
-bounding box, the layer's R-tree index (when the file has one) selects the
-features whose envelope meets the box; otherwise the envelope is checked per
-feature.  Features are not clipped.  Geometry comes out as WKT in the layer's
+bounding box, features are kept whose envelope meets the box.  Each feature's
+envelope is looked up in the layer's R-tree index by rowid, so that a task's work
+follows its own range and not the whole file; a file without the index has its
+envelopes computed.  Features are not clipped.  Geometry comes out as WKT in the layer's
 coordinate system, with that system's id in ``srid``.
 
 Files must sit on a path every executor can open.
@@ -198,13 +199,15 @@ class FeatureLayerReader(DataSourceReader):
         try:
             geom_col, srid = _geometry_column(con, self.layer)
             attrs = [f.name for f in self.schema.fields if f.name not in ("geometry", "srid")]
-            cols = ", ".join(f'"{c}"' for c in attrs + [geom_col])
-            sql = f'SELECT {cols} FROM "{self.layer}" WHERE rowid BETWEEN ? AND ?'
+            cols = ", ".join(f'f."{c}"' for c in attrs + [geom_col])
             args: list = [partition.low, partition.high]
             rtree = f"rtree_{self.layer}_{geom_col}"
             has_rtree = con.execute("SELECT 1 FROM sqlite_master WHERE name = ?", (rtree,)).fetchone() is not None
+            sql = f'SELECT {cols} FROM "{self.layer}" AS f WHERE f.rowid BETWEEN ? AND ?'
             if self.box and has_rtree:
-                sql += f' AND rowid IN (SELECT id FROM "{rtree}" WHERE maxx >= ? AND minx <= ? AND maxy >= ? AND miny <= ?)'
+                # SQLite runs a CROSS JOIN in the order written: features first, then the envelope of each.
+                sql = sql.replace(" WHERE ", f' CROSS JOIN "{rtree}" AS e ON e.id = f.rowid WHERE ')
+                sql += " AND e.maxx >= ? AND e.minx <= ? AND e.maxy >= ? AND e.miny <= ?"
                 args += [self.box[0], self.box[2], self.box[1], self.box[3]]
             for row in con.execute(sql, args):
                 blob = row[-1]

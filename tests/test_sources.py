@@ -94,6 +94,39 @@ def test_feature_layer_box(spark):
     assert boxed == {"in", "edge"}
 
 
+def test_boxed_read_does_not_search_the_whole_file(monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="gpkg-"), "links.gpkg")
+    con = sqlite3.connect(path)
+    con.executescript(
+        """
+        CREATE TABLE gpkg_geometry_columns (table_name TEXT, column_name TEXT, srs_id INTEGER);
+        INSERT INTO gpkg_geometry_columns VALUES ('road_link', 'geom', 27700);
+        CREATE TABLE road_link (fid INTEGER PRIMARY KEY, id TEXT, geom BLOB);
+        CREATE VIRTUAL TABLE rtree_road_link_geom USING rtree(id, minx, maxx, miny, maxy);
+        """
+    )
+    for fid in range(1, 5001):
+        blob, env = _gpkg_line([(fid % 70, 1.0), (fid % 70 + 1, 2.0)])
+        con.execute("INSERT INTO road_link VALUES (?, ?, ?)", (fid, str(fid), blob))
+        con.execute("INSERT INTO rtree_road_link_geom VALUES (?, ?, ?, ?, ?)", (fid, *env))
+    con.commit()
+    con.close()
+    steps = []
+
+    def counted(file):
+        con = sqlite3.connect(file)
+        con.set_progress_handler(lambda: steps.append(1) and None, 100)
+        return con
+
+    schema = feature_layer.layer_schema(path, "road_link")[0]
+    options = {"path": path, "layer": "road_link", "bbox": "0,0,50,50", "rows_per_partition": "10"}
+    reader = feature_layer.FeatureLayerReader(options, schema)
+    part = reader.partitions()[6]
+    monkeypatch.setattr(feature_layer, "_connect", counted)
+    assert [r[1] for r in reader.read(part)] == [str(i) for i in range(61, 71) if i % 70 <= 50]
+    assert len(steps) < 20
+
+
 def test_generate_count_points(spark):
     names = ["Ashby and Marlow", "Calder Heath"]
     stamp = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
