@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.storage import saved, with_python_workers
 
-#: At most so many labelled candidates are used to fit the trees, and half as many to calibrate them.
-TRAINING_ROWS = 4000
 LEAST_OF_A_CLASS = 50
 WANTED_PRECISION = 0.95
+THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 CONTEXT_CHARS = 40
 
 # Where a pattern has a group ``rest``, only matches with it count.  The others take up a run of letters or
@@ -100,20 +99,20 @@ def candidates(text: str) -> Iterator[tuple[str, int, int, bool, list[float]]]:
 def _fit(found: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """Trees that tell spans which pass their rule from spans of like form which don't.
 
-    Returns None if there are too few of either to learn from, or if no threshold is precise
+    Two thirds of all such spans train the trees, and the threshold is set on the rest.  Returns None if there are too few of either to learn from, or if no threshold is precise
     enough on the held-out rows.
     """
     known = found.where(F.col("kind").isin(list(RULES))).select(F.col("sure").cast("double").alias("label"), array_to_vector("features").alias("features"), F.xxhash64("row", "start", "kind").alias("order"))
-    sample = saved(known.orderBy("order").limit(TRAINING_ROWS * 3 // 2), "labelled-spans")
-    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    known = saved(known, "labelled-spans")
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < LEAST_OF_A_CLASS:
         return None
     held_out = F.pmod("order", F.lit(3)) == 0
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(sample.where(~held_out))
-    scored = model.transform(sample.where(held_out)).select("label", vector_to_array("probability")[1].alias("p")).toPandas()
-    for threshold in (0.5, 0.6, 0.7, 0.8, 0.9, 0.95):
-        chosen = scored[scored.p >= threshold]
-        if len(chosen) and chosen.label.mean() >= WANTED_PRECISION:
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(known.where(~held_out))
+    scored = model.transform(known.where(held_out)).select("label", vector_to_array("probability")[1].alias("p"))
+    precisions = scored.agg(*[F.avg(F.when(F.col("p") >= t, F.col("label"))) for t in THRESHOLDS]).first()
+    for threshold, precision in zip(THRESHOLDS, precisions):
+        if precision is not None and precision >= WANTED_PRECISION:
             return model, threshold
     return None
 

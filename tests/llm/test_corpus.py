@@ -10,6 +10,8 @@ import os
 import re
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadflow.llm import (
@@ -181,6 +183,17 @@ def test_personal_data(spark):
     assert got[2] == [("card", 5, 24)] and got[3] == [] == got[4]
 
 
+def test_model_learns_from_all_spans(spark):
+    # One span in 200 fails its rule: too few in any small part of the rows, enough in all of them.
+    fails = F.col("id") % 200 == 0
+    found = spark.range(0, 20000, 1, 4).select(
+        F.col("id").alias("row"), F.lit("card").alias("kind"), F.lit(0).cast("long").alias("start"), F.lit(16).cast("long").alias("end"),
+        (~fails).alias("sure"), F.array(F.when(fails, 1.0).otherwise(0.0), (F.col("id") % 7).cast("double")).alias("features"),
+    )
+    trees, threshold = personal_data._fit(found)
+    assert threshold == 0.5 and trees.predict(Vectors.dense(0.0, 3.0)) == 1.0
+
+
 def test_very_long_numbers_are_compared_by_value():
     assert personal_data.passes_rule("ip", "0" * 6000 + "1.1.1.1") and not personal_data.passes_rule("ip", "9" * 6000 + ".1.1.1")
 
