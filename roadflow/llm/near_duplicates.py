@@ -336,7 +336,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     met = saved(_meetings(_prefixes(docs, cells)), "shared-shingles")
     texts = _texts_of(docs, met.select("set_id"))
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    links = docs.sparkSession.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
     tried, groups = links, links.select(F.col("a").alias("id"), F.col("b").alias("group"))
     for turn in count():
         entries = _across_groups(met, groups)

@@ -98,7 +98,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     joined = source.join(drops, F.col("doc.doc_id").cast("long") == F.col("drop_id"), "left")
     shared_lines = F.col("drop_lines").isNotNull()
-    joined = joined.withColumn("kept", without(F.when(shared_lines, F.col("doc.text")), F.col("drop_lines")))
+    # A filter on the new text would otherwise run the function a second time, in Python workers of its own.
+    once = without.asNondeterministic()
+    joined = joined.withColumn("kept", once(F.when(shared_lines, F.col("doc.text")), F.col("drop_lines")))
     text = F.when(shared_lines & F.col("doc.text").isNotNull(), F.col("kept.text")).otherwise(F.col("doc.text"))
     whole = F.coalesce("doc.text", F.lit(""))
     total = F.octet_length(whole) - F.octet_length(F.replace(whole, F.lit("\n"), F.lit(""))) + 1

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import unicodedata
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from roadflow.llm.worker_memory import keep
 
@@ -27,22 +26,15 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        setup = json.loads(self.tokenizer.to_str())
-        suffix = setup["model"].get("end_of_word_suffix")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         if not suffix or self.tokenizer.normalizer.normalize_str("A") != "a":
             raise ValueError(f"{tokenizer_file} is not a lower-casing vocabulary with marked word ends")
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        setup["normalizer"] = None
-        setup["pre_tokenizer"] = {
-            "type": "Sequence",
-            "pretokenizers": [
-                {"type": "WhitespaceSplit"},
-                {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-            ],
-        }
-        self.letters_only = Tokenizer.from_str(json.dumps(setup))
+        self.letters_only = Tokenizer(self.tokenizer.model)  # both use one copy of the vocabulary
+        bytes_of_words = pre_tokenizers.ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=False)
+        self.letters_only.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytes_of_words])
         self.ids: dict[bytes, bytes] = {}
 
     def texts_ids(self, texts: list[str]) -> list[bytes]:

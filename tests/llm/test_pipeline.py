@@ -51,6 +51,12 @@ def test_every_stage_takes_effect(spark, root):
     assert {r.doc_id for r in corpus_pipeline.run(spark, root).collect()} == set(left[-1])
 
 
+def test_shared_lines_are_removed_in_one_python_step(spark, root):
+    """A second step would double the Python workers, each of which later holds a token encoder."""
+    lines = corpus_pipeline.without_shared_lines(spark, spark.read.parquet(f"{root}/documents.parquet"), root)
+    assert lines._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_empty_documents(spark, root, tmp_path):
     folder = tmp_path / "empty"
     spark.read.parquet(f"{root}/documents.parquet").limit(0).write.parquet(f"{folder}/documents.parquet")
