@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.storage import saved
 from roadflow.llm.textbytes import mix
 
 SLICES = 1024
 SLICE_BITS = 1 << 18
 PROBES = 3
+SLICES_AT_ONCE = 128
 
 
 class Filters(NamedTuple):
@@ -45,8 +47,8 @@ def has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def hash_filters(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> Filters:
-    """The filters of all hashes that ``hashes_of`` finds in the column ``text`` of ``docs``."""
+def filter_slices(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> DataFrame:
+    """The filters of all hashes that ``hashes_of`` finds in the column ``text`` of ``docs``, written with a row for each slice."""
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [h for b in batches for h in hashes_of(b.column(0))]
@@ -75,9 +77,13 @@ def hash_filters(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterable[np.nd
         yield pa.RecordBatch.from_arrays(arrays, names=["slice", "once", "twice"])
 
     hashed = docs.select(F.col("text").cast("string")).mapInArrow(by_slice, "slice int, hashes binary")
-    out = Filters(*(np.zeros((SLICES, SLICE_BITS // 8), dtype=np.uint8) for _ in range(2)))
-    filled = hashed.repartition("slice").mapInArrow(fill, "slice int, once binary, twice binary")
-    for row in filled.collect():  # ``SLICES`` rows of 64 KB; one at a time would be a job for each partition
-        for name in out._fields:
-            getattr(out, name)[row["slice"]] = np.frombuffer(row[name], dtype=np.uint8)
-    return out
+    return saved(hashed.repartition("slice").mapInArrow(fill, "slice int, once binary, twice binary"), "hash-filters")
+
+
+def filter_bits(slices: DataFrame, name: str) -> np.ndarray:
+    """The filter ``once`` or ``twice`` of ``slices``, fetched in parts of 4 MB, so that little more than the filter itself is held."""
+    bits = np.zeros((SLICES, SLICE_BITS // 8), dtype=np.uint8)
+    for first in range(0, SLICES, SLICES_AT_ONCE):
+        for row in slices.where(F.col("slice").between(first, first + SLICES_AT_ONCE - 1)).select("slice", name).collect():
+            bits[row["slice"]] = np.frombuffer(row[name], dtype=np.uint8)
+    return bits

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.hash_filters import has, hash_filters
+from roadflow.llm.hash_filters import filter_bits, filter_slices, has
 from roadflow.llm.storage import saved, with_python_workers
 from roadflow.llm.textbytes import WHITE_SPACE, lines_of, text_batches
 
@@ -53,8 +53,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """
     spark = docs.sparkSession
     with_python_workers(spark)
-    filters = hash_filters(docs.where("doc_id is not null"), lambda texts: _line_hashes(texts, min_chars))
-    repeated = spark.sparkContext.broadcast(filters.twice)
+    filters = filter_slices(docs.where("doc_id is not null"), lambda texts: _line_hashes(texts, min_chars))
+    repeated = spark.sparkContext.broadcast(filter_bits(filters, "twice"))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,6 +76,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
 
     ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = saved(ids.mapInArrow(suspects, "doc_id long, line binary"), "suspected-lines")
+    repeated.destroy()  # what it was for is written
     shared = found.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     drops = (
         found.join(shared, "line")

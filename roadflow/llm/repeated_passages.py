@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.hash_filters import Filters, has, hash_filters
+from roadflow.llm.hash_filters import Filters, filter_bits, filter_slices, has
 from roadflow.llm.storage import with_python_workers
 from roadflow.llm.textbytes import TextBatch, mix, text_batches, whole_windows, windows
 
@@ -109,7 +109,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     parts = max(MIN_BUCKETS, size // BUCKET_BYTES)
     block = (window + 1) // 2  # the longest block that every window covers whole, wherever it starts
     named = docs.where("doc_id is not null")
-    index = docs.sparkSession.sparkContext.broadcast(hash_filters(named, lambda texts: _block_hashes(texts, block)))
+    slices = filter_slices(named, lambda texts: _block_hashes(texts, block))
+    index = docs.sparkSession.sparkContext.broadcast(Filters(*(filter_bits(slices, name) for name in Filters._fields)))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of windows by hash, and blocks of windows already known to be later ones."""

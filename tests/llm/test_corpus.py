@@ -238,3 +238,21 @@ def test_empty_tables(docs):
         personal_data.find_personal_data(none),
     ):
         assert made.count() == 0
+
+
+def test_the_filter_of_lines_is_fetched_in_small_parts(spark, monkeypatch):
+    """The session's own process may have little memory, and the filter has the same size for every corpus."""
+    frame, fetched = type(spark.range(0)), []
+    collect = frame.collect
+
+    def measured(df):
+        rows = collect(df)
+        fetched.append(sum(len(v) for row in rows for v in row if isinstance(v, bytes | bytearray)))
+        return rows
+
+    monkeypatch.setattr(frame, "collect", measured)
+    lines = "\n".join(f"line number {i}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, lines), (2, "line number 7\nanother line")], "doc_id long, text string")
+    kept = {row.doc_id: row.text for row in repeated_lines.drop_repeated_lines(docs).collect()}
+    assert kept == {1: lines, 2: "another line"}
+    assert 0 < max(fetched) <= 8 << 20
